@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import forecast, quality, reports, sales
 from tillflow.runs import replay_run
-from tillflow.sources import tables
+from tillflow.sources import export_files, tables
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +49,14 @@ def load_latest_export(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_latest_export(tables.read_table(spark, root, tables.POS_SALES_RAW))
 
 
+def load_pos_export_files(spark: SparkSession, root: str) -> DataFrame:
+    return export_files.load_pos_export_files(tables.read_table(spark, root, tables.POS_EXPORT_LINES))
+
+
+def pos_type_violations(spark: SparkSession, root: str) -> DataFrame:
+    return export_files.pos_type_violations(tables.read_table(spark, root, tables.POS_EXPORT_LINES))
+
+
 def catalog_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     from tillflow.operators.constraints import catalog_constraint_violations as rules
 
