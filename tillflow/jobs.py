@@ -10,12 +10,19 @@ pipeline (``plans.nightly``) stamps a fresh run instead.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import forecast, quality, reports, sales
+from tillflow import schemas
+from tillflow.operators import forecast, incremental, quality, reports, sales
+from tillflow.plans import nightly
+from tillflow.plans.layout import write_clustered_fact
 from tillflow.runs import replay_run
+from tillflow.sinks.exports import write_sorted_csv
+from tillflow.sinks.warehouse import Warehouse
 from tillflow.sources import export_files, tables
 
 
@@ -251,3 +258,93 @@ def cross_export_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def sku_repair_candidates(spark: SparkSession, root: str) -> DataFrame:
     return quality.sku_repair_candidates(_fact(spark, root), _catalog(spark, root))
+
+
+# -- runs that write ---------------------------------------------------------------
+#
+# These jobs write tables and CSV files.  They write under a fresh folder in
+# the session's checkpoint directory (``spark.checkpoint.dir``), which on a
+# cluster is a shared folder every executor reaches; a local session without
+# one gets a private temporary folder.
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one run's outputs, inside the checkpoint directory."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="tillflow-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/tillflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def _export(df: DataFrame, order, spark: SparkSession, file_name: str) -> DataFrame:
+    folder = work_folder(spark, "exports")
+    write_sorted_csv(df, order, folder, file_name)
+    return df.orderBy(*order)
+
+
+def export_monthly_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return _export(monthly_profitability(spark, root), nightly.MONTHLY_ORDER, spark, "monthly_profitability.csv")
+
+
+def export_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _export(demand_forecast_7d_ma(spark, root), nightly.FORECAST_ORDER, spark, "demand_forecast_7d_ma.csv")
+
+
+def export_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Append one run's findings over the whole POS table to an exception
+    log and export the whole log, sorted, as one CSV."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.append(validation_findings(spark, root), nightly.EXCEPTION_LOG)
+    log = warehouse.read_appended(nightly.EXCEPTION_LOG, schemas.EXCEPTIONS)
+    return _export(log, nightly.exception_order(), spark, f"{tables.POS_SALES_RAW}_exceptions.csv")
+
+
+def nightly_snapshot_run(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_folder(spark, "nightly")
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    return nightly.run_snapshot(nightly.Inputs.from_folder(spark, root), warehouse, f"{folder}/exports")
+
+
+def nightly_incremental_run(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_folder(spark, "nightly")
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    return nightly.run_incremental(nightly.Inputs.from_folder(spark, root), warehouse, f"{folder}/exports")
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+def restart_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """An incremental fact load stopped twice -- once between steps, once
+    after a step's fact commit but before its record -- and restarted each
+    time; returns the final fact, which equals an uninterrupted load."""
+    inputs = nightly.Inputs.from_folder(spark, root)
+    warehouse = Warehouse(spark, f"{work_folder(spark, 'restart')}/warehouse")
+    dim = tables.load_product_catalog(inputs.catalog)
+    files = incremental.files_in_load_order(tables.pos_rows(inputs.pos))
+    step = max(len(files) // 4, 1)
+    steps_seen = []
+
+    def stop_at(stage: str, chunk) -> None:
+        steps_seen.append(stage)
+        if stage == "recorded" and steps_seen.count("recorded") == 1:
+            raise _Stop("stopped between steps")
+        if stage == "fact" and steps_seen.count("fact") == 3:
+            raise _Stop("stopped inside a step")
+
+    for _ in range(3):
+        try:
+            nightly.apply_pending(inputs, dim, warehouse, files_per_step=step, stop_hook=stop_at)
+            break
+        except _Stop:
+            continue
+    nightly.apply_pending(inputs, dim, warehouse, files_per_step=step)
+    return warehouse.read(nightly.FACT).select(*schemas.FACT_COLUMNS)
+
+
+def clustered_fact_layout(spark: SparkSession, root: str) -> DataFrame:
+    warehouse = Warehouse(spark, work_folder(spark, "layout"))
+    return write_clustered_fact(_fact(spark, root), warehouse)

@@ -14,6 +14,16 @@ from importlib import resources
 
 SHARED = "sales_fact"
 
+# Jobs whose rows are, by definition, those of another job: an export
+# returns the rows it writes, and a restarted load ends with the fact of an
+# uninterrupted one.
+SAME_ROWS_AS = {
+    "export_monthly_profitability": "monthly_profitability",
+    "export_demand_forecast": "demand_forecast_7d_ma",
+    "export_exceptions": "validation_findings",
+    "restart_incremental_load": "incremental_fact_upsert",
+}
+
 
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
@@ -21,14 +31,15 @@ def _text(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The complete statement for ``name``, shared definitions included."""
-    body = _text(name)
+    body = _text(SAME_ROWS_AS.get(name, name))
     joiner = " " if body.lstrip().upper().startswith("SELECT") else ",\n"
     return f"WITH {_text(SHARED)}{joiner}{body}"
 
 
 def available() -> list[str]:
-    return sorted(
+    files = [
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
         if p.name.endswith(".sql") and p.name != f"{SHARED}.sql"
-    )
+    ]
+    return sorted(files + list(SAME_ROWS_AS))

@@ -76,15 +76,17 @@ class Warehouse:
     ) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back.
 
-        With ``partition_by``, rows are clustered so that each partition value
-        is written by few tasks, and sorted within files by ``sort_within``
-        for row-group skipping on those columns.
+        With ``partition_by``, rows are range-partitioned on the partition
+        and sort columns together, so one partition value (a month, say) is
+        spread over as many tasks as its size needs while each task writes
+        a contiguous key range; within files rows are sorted by
+        ``sort_within`` for row-group skipping on those columns.
         """
         version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/v={version}"
         writer_df = df
         if partition_by:
-            writer_df = writer_df.repartition(*partition_by)
+            writer_df = writer_df.repartitionByRange(*partition_by, *sort_within)
         if partition_by or sort_within:
             writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
         writer = writer_df.write.mode("errorifexists")
