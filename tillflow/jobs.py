@@ -24,6 +24,7 @@ from tillflow.runs import replay_run
 from tillflow.sinks.exports import write_sorted_csv
 from tillflow.sinks.warehouse import Warehouse
 from tillflow.sources import export_files, tables
+from tillflow.streaming import pos_stream
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -348,3 +349,42 @@ def restart_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 def clustered_fact_layout(spark: SparkSession, root: str) -> DataFrame:
     warehouse = Warehouse(spark, work_folder(spark, "layout"))
     return write_clustered_fact(_fact(spark, root), warehouse)
+
+
+# -- the POS stream ------------------------------------------------------------------
+
+def _stream_all(spark: SparkSession, root: str) -> pos_stream.PosStreamSink:
+    """Land every export file of the POS table and stream them through."""
+    folder = work_folder(spark, "stream")
+    pos_stream.land_export_files(tables.read_table(spark, root, tables.POS_SALES_RAW), f"{folder}/landing")
+    sink = pos_stream.PosStreamSink(Warehouse(spark, f"{folder}/warehouse"), _catalog(spark, root))
+    pos_stream.run_available(spark, f"{folder}/landing", f"{folder}/checkpoint", sink)
+    return sink
+
+
+def streaming_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).fact()
+
+
+def streaming_file_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).file_quality()
+
+
+def streaming_exception_log(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).exception_log()
+
+
+def streaming_daily_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).daily_product_sales()
+
+
+def streaming_hourly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).hourly_store_revenue()
+
+
+def streaming_store_trading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).trading_sessions()
+
+
+def streaming_latest_store_activity(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_all(spark, root).latest_store_activity()

@@ -4,15 +4,17 @@
 Spark job's.
 
 Statements that need the product dimension or the sales fact refer to the
-views ``dim`` and ``fact``; ``reference_sql`` prefixes them with the shared
-definitions in ``sales_fact.sql``.
+views ``dim`` and ``fact`` (one batch of all POS rows) or ``ifact`` (export
+files upserted in load order); ``reference_sql`` prefixes every statement
+with the shared definitions in ``sales_fact.sql`` and
+``incremental_fact.sql``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-SHARED = "sales_fact"
+SHARED = ["sales_fact", "incremental_fact"]
 
 # Jobs whose rows are, by definition, those of another job: an export
 # returns the rows it writes, and a restarted load ends with the fact of an
@@ -33,13 +35,14 @@ def reference_sql(name: str) -> str:
     """The complete statement for ``name``, shared definitions included."""
     body = _text(SAME_ROWS_AS.get(name, name))
     joiner = " " if body.lstrip().upper().startswith("SELECT") else ",\n"
-    return f"WITH {_text(SHARED)}{joiner}{body}"
+    shared = ",\n".join(_text(name) for name in SHARED)
+    return f"WITH {shared}{joiner}{body}"
 
 
 def available() -> list[str]:
     files = [
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != f"{SHARED}.sql"
+        if p.name.endswith(".sql") and p.name[: -len(".sql")] not in SHARED
     ]
     return sorted(files + list(SAME_ROWS_AS))
