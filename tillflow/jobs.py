@@ -357,7 +357,7 @@ def _stream_all(spark: SparkSession, root: str) -> pos_stream.PosStreamSink:
     """Land every export file of the POS table and stream them through."""
     folder = work_folder(spark, "stream")
     pos_stream.land_export_files(tables.read_table(spark, root, tables.POS_SALES_RAW), f"{folder}/landing")
-    sink = pos_stream.PosStreamSink(Warehouse(spark, f"{folder}/warehouse"), _catalog(spark, root))
+    sink = pos_stream.PosStreamSink(Warehouse(spark, f"{folder}/warehouse"), _catalog(spark, root), f"{folder}/landing")
     pos_stream.run_available(spark, f"{folder}/landing", f"{folder}/checkpoint", sink)
     return sink
 

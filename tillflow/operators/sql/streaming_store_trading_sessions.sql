@@ -5,7 +5,7 @@ gaps AS (
   FROM ifact
 ),
 numbered AS (
-  SELECT *, sum(starts) OVER (PARTITION BY store_id ORDER BY sale_ts ROWS UNBOUNDED PRECEDING) AS session_no
+  SELECT *, sum(starts) OVER (PARTITION BY store_id ORDER BY sale_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
   FROM gaps
 )
 SELECT store_id, min(sale_ts) AS session_start, max(sale_ts) AS session_end, count(*) AS n_transactions,
