@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
-from tillflow.operators import forecast, incremental, quality, reports, sales
+from tillflow.operators import estimates, forecast, incremental, models, quality, reports, sales
 from tillflow.plans import nightly
 from tillflow.plans.layout import write_clustered_fact
 from tillflow.runs import replay_run
@@ -388,3 +388,29 @@ def streaming_store_trading_sessions(spark: SparkSession, root: str) -> DataFram
 
 def streaming_latest_store_activity(spark: SparkSession, root: str) -> DataFrame:
     return _stream_all(spark, root).latest_store_activity()
+
+
+# -- estimates and models -------------------------------------------------------------
+
+def approx_distinct_transactions_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_transactions(_raw(spark, root))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_unit_price_quantiles(_fact(spark, root))
+
+
+def approx_top_skus(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.top_skus(_raw(spark, root))
+
+
+def sampled_monthly_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.sampled_monthly_revenue(_fact(spark, root))
+
+
+def store_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.store_demand_clusters(_fact(spark, root), _catalog(spark, root))
+
+
+def next_day_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.next_day_demand(_fact(spark, root))
