@@ -7,14 +7,15 @@ Statements that need the product dimension or the sales fact refer to the
 views ``dim`` and ``fact`` (one batch of all POS rows) or ``ifact`` (export
 files upserted in load order); ``reference_sql`` prefixes every statement
 with the shared definitions in ``sales_fact.sql`` and
-``incremental_fact.sql``.
+``incremental_fact.sql``, and the strictly parsed export lines
+(``export_typed``) of ``export_lines.sql``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ["sales_fact", "incremental_fact"]
+SHARED = ["sales_fact", "incremental_fact", "export_lines"]
 
 # Jobs whose rows are, by definition, those of another job: an export
 # returns the rows it writes, and a restarted load ends with the fact of an

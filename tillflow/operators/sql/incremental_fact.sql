@@ -1,4 +1,4 @@
-per_file AS (
+inc_per_file AS (
   SELECT * FROM (
     SELECT *, upper(trim(sku, ' ')) AS sku_norm,
            row_number() OVER (
@@ -8,15 +8,15 @@ per_file AS (
     FROM pos_sales_raw WHERE transaction_id IS NOT NULL
   ) WHERE rn = 1
 ),
-last_loaded AS (
+inc_last_loaded AS (
   SELECT * FROM (
     SELECT * EXCLUDE (rn),
            row_number() OVER (PARTITION BY transaction_id ORDER BY exported_at DESC, export_file DESC) AS rn
-    FROM per_file
+    FROM inc_per_file
   ) WHERE rn = 1
 ),
 ifact AS (
   SELECT r.transaction_id, r.store_id, d.product_id, r.sku_norm, CAST(r.sale_ts AS DATE) AS sale_date, r.sale_ts,
        r.quantity, r.unit_price, CAST(round(r.quantity * r.unit_price, 2) AS DECIMAL(12,2)) AS revenue
-FROM last_loaded r LEFT JOIN dim d ON d.sku = r.sku_norm
+FROM inc_last_loaded r LEFT JOIN dim d ON d.sku = r.sku_norm
 )
