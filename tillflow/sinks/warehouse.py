@@ -40,6 +40,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Current version path per table, read from the commit log once and
+        # then kept up to date by this (single) writer's own commits.
+        self._current: dict[str, str] | None = None
+        self._appended: set[str] = set()
 
     # -- commit log -------------------------------------------------------
     @property
@@ -55,13 +59,21 @@ class Warehouse:
     def _record_commit(self, name: str, version: str, path: str) -> None:
         row = [(name, version, path, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
+        self._versions()[name] = path
+
+    def _versions(self) -> dict[str, str]:
+        """Latest committed path per table: one small read of the commit log
+        (one row per commit) the first time it is needed."""
+        if self._current is None:
+            commits = self._commits()
+            self._current = {}
+            if commits is not None:
+                latest = commits.groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
+                self._current = {r.table_name: r.v.path for r in latest.collect()}
+        return self._current
 
     def current_path(self, name: str) -> str | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        latest = commits.where(F.col("table_name") == name).orderBy(F.desc("version")).select("path").limit(1).collect()
-        return latest[0][0] if latest else None
+        return self._versions().get(name)
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None or self._has_appends(name)
@@ -98,13 +110,17 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}/data")
+        self._appended.add(name)
 
     def _has_appends(self, name: str) -> bool:
+        if name in self._appended:
+            return True
         try:
             self.spark.read.parquet(f"{self.root}/{name}/data").schema
-            return True
-        except Exception:
+        except Exception:  # nothing appended yet
             return False
+        self._appended.add(name)
+        return True
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
