@@ -36,7 +36,7 @@ from tillflow.operators import forecast, incremental, quality, reports, sales
 from tillflow.runs import Run
 from tillflow.sinks.exports import write_sorted_csv
 from tillflow.sinks.warehouse import Warehouse
-from tillflow.sources import tables
+from tillflow.sources import csv_files, tables
 
 FACT = "fact_sales"
 EXCEPTION_LOG = "exception_log"
@@ -79,6 +79,16 @@ class Inputs:
     expenses: DataFrame
     pos: DataFrame
 
+    @staticmethod
+    def from_csv(spark: SparkSession, catalog_csv: str, expenses_csv: str, exports_folder: str) -> "Inputs":
+        """Inputs from CSV files: the product master, the expense ledger and
+        a folder of POS export files (export time = modification time)."""
+        return Inputs(
+            csv_files.read_product_catalog_csv(spark, catalog_csv),
+            csv_files.read_store_expenses_csv(spark, expenses_csv),
+            csv_files.read_pos_exports_with_times(spark, exports_folder),
+        )
+
     @staticmethod
     def from_folder(spark: SparkSession, root: str) -> "Inputs":
         return Inputs(
