@@ -131,23 +131,30 @@ def validation_summary(findings: DataFrame, run: Run) -> DataFrame:
 
 def control_totals(fact: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """One row reconciling fact revenue with both rollups: matched fact
-    revenue must equal daily and monthly revenue exactly."""
+    revenue must equal daily and monthly revenue exactly.  The three inputs
+    are stacked as one column each and summed by a single global aggregate,
+    which returns its row even when every input is empty."""
     total = schemas.TOTAL_MONEY
-
-    def zsum(df: DataFrame, c: Column, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(c), F.lit(0)).cast(total).alias(name))
-
-    unmatched = F.when(F.col("product_id").isNull(), F.col("revenue"))
-    facts = fact.agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(total).alias("fact_revenue"),
-        F.coalesce(F.sum(unmatched), F.lit(0)).cast(total).alias("unmatched_revenue"),
-    )
-    joined = facts.crossJoin(zsum(daily, F.col("total_revenue"), "daily_revenue")).crossJoin(
-        zsum(monthly, F.col("revenue"), "monthly_revenue")
+    none = F.lit(None).cast(total)
+
+    def amounts(fact_rev, unmatched, daily_rev, monthly_rev) -> list[Column]:
+        return [
+            fact_rev.cast(total).alias("fact_revenue"),
+            unmatched.cast(total).alias("unmatched_revenue"),
+            daily_rev.cast(total).alias("daily_revenue"),
+            monthly_rev.cast(total).alias("monthly_revenue"),
+        ]
+
+    stacked = (
+        fact.select(*amounts(F.col("revenue"), F.when(F.col("product_id").isNull(), F.col("revenue")), none, none))
+        .unionByName(daily.select(*amounts(none, none, F.col("total_revenue"), none)))
+        .unionByName(monthly.select(*amounts(none, none, none, F.col("revenue"))))
     )
+    names = ["fact_revenue", "unmatched_revenue", "daily_revenue", "monthly_revenue"]
+    sums = stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(total).alias(c) for c in names])
     matched = F.col("fact_revenue") - F.col("unmatched_revenue")
     balanced = (matched == F.col("daily_revenue")) & (F.col("daily_revenue") == F.col("monthly_revenue"))
-    return joined.withColumn("balanced", balanced.cast(BooleanType()))
+    return sums.withColumn("balanced", balanced.cast(BooleanType()))
 
 
 # -- profiles and reports on raw POS data -------------------------------------
