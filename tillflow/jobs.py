@@ -414,3 +414,13 @@ def store_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def next_day_demand_model(spark: SparkSession, root: str) -> DataFrame:
     return models.next_day_demand(_fact(spark, root))
+
+
+# -- further reports -------------------------------------------------------------------
+
+def shrink_ratio_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.shrink_ratio_by_store_month(_fact(spark, root), _expenses(spark, root))
+
+
+def voided_ring_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.voided_rings(_raw(spark, root))

@@ -311,3 +311,37 @@ def sku_repair_candidates(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         )
     )
     return unmatched.join(catalog, "key").select("sku_norm", "product_id", "catalog_sku", "n_transactions")
+
+
+def voided_rings(raw: DataFrame) -> DataFrame:
+    """Transactions rung more than once within one export file with other
+    values (a voided ring and a later one): per file and id, how many rings
+    and how many distinct rings, and the first and last ring by sale time
+    (nulls last), which the fact build keeps and drops."""
+    ring = F.struct("store_id", "sku", "sale_ts", "quantity", "unit_price")
+    # a total order without nulls inside: each value after its null flag
+    keys = []
+    for c, empty in [("sale_ts", F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")), ("quantity", F.lit(0)), ("unit_price", F.lit(0)), ("store_id", F.lit("")), ("sku", F.lit(""))]:
+        keys += [F.col(c).isNull().alias(f"{c}_missing"), F.coalesce(F.col(c), empty).alias(c)]
+    order = F.struct(*keys)
+    return (
+        raw.where(F.col("transaction_id").isNotNull())
+        .groupBy("export_file", "transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rings"),
+            F.count_distinct(ring).alias("n_distinct_rings"),
+            F.min_by(F.struct("sale_ts", "quantity", "unit_price"), order).alias("first"),
+            F.max_by(F.struct("sale_ts", "quantity", "unit_price"), order).alias("last"),
+        )
+        .where(F.col("n_distinct_rings") > 1)
+        .select(
+            "export_file",
+            "transaction_id",
+            "n_rings",
+            "n_distinct_rings",
+            F.col("first.sale_ts").alias("first_sale_ts"),
+            F.col("first.quantity").alias("first_quantity"),
+            F.col("last.sale_ts").alias("last_sale_ts"),
+            F.col("last.quantity").alias("last_quantity"),
+        )
+    )

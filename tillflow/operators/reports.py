@@ -375,3 +375,23 @@ def store_sales_date_range(fact: DataFrame, store_id: str, first: date, last: da
         & (F.col("sale_date") >= F.lit(first))
         & (F.col("sale_date") <= F.lit(last))
     )
+
+
+def shrink_ratio_by_store_month(fact: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Booked shrink (stock loss) per store and month against matched
+    revenue; store-months with shrink but no matched sales keep a null
+    ratio.  Both sides are reduced to store-months before the join."""
+    shrink = (
+        expenses.where(normalize_label("expense_type") == F.lit("shrink"))
+        .groupBy(month_start("expense_date").alias("month_start"), "store_id")
+        .agg(F.sum("amount").cast(schemas.SUM_MONEY).alias("shrink"))
+    )
+    sold = (
+        matched_sales(fact)
+        .groupBy(month_start("sale_date").alias("month_start"), "store_id")
+        .agg(F.sum("revenue").cast(schemas.SUM_MONEY).alias("revenue"))
+    )
+    ratio = F.when(F.col("revenue") > 0, F.col("shrink").cast("double") / F.col("revenue").cast("double"))
+    return shrink.join(sold, ["month_start", "store_id"], "left").select(
+        "month_start", "store_id", "shrink", "revenue", ratio.alias("shrink_ratio")
+    )
