@@ -31,8 +31,10 @@ def month_start(c: str | Column) -> Column:
 
 
 def week_start(c: str | Column) -> Column:
-    """The Monday on or before a date."""
-    return F.date_trunc("week", col(c)).cast("date")
+    """The Monday on or before a date (date arithmetic only, so no session
+    time zone is involved)."""
+    d = col(c)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def _bounds(t: DataType) -> tuple[object, object] | None:
