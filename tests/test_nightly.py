@@ -173,3 +173,20 @@ def test_clustered_layout_round_trips_and_prunes_months(spark, sf_small, scratch
     assert "PartitionFilters: [isnotnull(sale_month" in plan
     expected = fact.where("store_id = 'S000001' AND sale_date BETWEEN '2024-03-01' AND '2024-03-31'")
     assert same(lookup.drop("sale_month").collect(), expected.collect())
+
+
+def test_run_nightly_dispatches_on_mode(spark, inputs, scratch_dir):
+    snap = nightly.run_nightly(inputs, Warehouse(spark, f"{scratch_dir}/a"), f"{scratch_dir}/out", mode="snapshot")
+    assert snap.count() == 1
+    inc = nightly.run_nightly(inputs, Warehouse(spark, f"{scratch_dir}/b"), f"{scratch_dir}/out", mode="incremental")
+    assert inc.count() == 4
+    with pytest.raises(ValueError):
+        nightly.run_nightly(inputs, Warehouse(spark, f"{scratch_dir}/c"), f"{scratch_dir}/out", mode="weekly")
+
+
+def test_clustered_expenses_round_trip(spark, sf_small, scratch_dir):
+    from tillflow.plans.layout import write_clustered_expenses
+
+    expenses = spark.read.parquet(f"{sf_small}/store_expenses.parquet")
+    laid_out = write_clustered_expenses(expenses, Warehouse(spark, scratch_dir))
+    assert same(laid_out.drop("expense_month").select(*expenses.columns).collect(), expenses.collect())

@@ -247,3 +247,14 @@ def run_incremental(
     last = files[-1].name if files else "incremental"
     export_all(warehouse, written, f"{export_root.rstrip('/')}/{run.run_id}", last)
     return incremental_summary(warehouse)
+
+
+def run_nightly(inputs: Inputs, warehouse: Warehouse, export_root: str, mode: str = "snapshot", **options) -> DataFrame:
+    """The nightly run in ``mode`` ``"snapshot"`` (rebuild from the newest
+    export file) or ``"incremental"`` (apply every pending file in load
+    order); returns the run's summary rows."""
+    if mode == "snapshot":
+        return run_snapshot(inputs, warehouse, export_root, **options)
+    if mode == "incremental":
+        return run_incremental(inputs, warehouse, export_root, **options)
+    raise ValueError(f"unknown mode {mode!r}: use 'snapshot' or 'incremental'")
