@@ -89,7 +89,7 @@ def test_incremental_run_equals_one_file_at_a_time(spark, inputs, scratch_dir):
     got_counts = {r.export_file: tuple(r[c] for c in schemas.SUMMARY_COUNTS) for r in summary}
     assert got_counts == expected_counts
     assert len({r.run_id for r in summary}) == 4
-    fact = warehouse.read(nightly.FACT).select(*schemas.FACT_COLUMNS).collect()
+    fact = nightly.current_fact(warehouse).collect()
     assert same(fact, expected_fact.collect())
 
 
@@ -111,7 +111,7 @@ def test_restart_after_a_stop_inside_a_step_equals_uninterrupted_load(spark, inp
     assert recorded == {"pos_2025-01-01.csv", "pos_2025-01-02.csv"}
     nightly.apply_pending(inputs, dim, warehouse, files_per_step=1)
     nightly.apply_pending(inputs, dim, warehouse, files_per_step=1)
-    fact = warehouse.read(nightly.FACT).select(*schemas.FACT_COLUMNS).collect()
+    fact = nightly.current_fact(warehouse).collect()
     assert same(fact, expected)
     assert nightly.applied_files(warehouse).count() == 4
     # findings of the unrecorded step are not in the log
@@ -133,7 +133,7 @@ def test_snapshot_run_summarizes_the_newest_file(spark, inputs, scratch_dir):
     row = nightly.run_snapshot(inputs, warehouse, f"{scratch_dir}/out").first()
     # newest file: one bad quantity (T6); T5 is matched, no repeats
     assert (row.invalid_quantity_rows, row.invalid_unit_price_rows, row.duplicate_transaction_rows, row.missing_product_reference_rows) == (1, 0, 0, 0)
-    assert warehouse.read(nightly.FACT).count() == 2
+    assert nightly.current_fact(warehouse).count() == 2
 
 
 def test_snapshot_with_a_failing_batch_writes_nothing(spark, inputs, scratch_dir):
@@ -142,7 +142,7 @@ def test_snapshot_with_a_failing_batch_writes_nothing(spark, inputs, scratch_dir
     warehouse = Warehouse(spark, f"{scratch_dir}/wh")
     with pytest.raises(nightly.BatchFailed):
         nightly.run_snapshot(broken, warehouse, f"{scratch_dir}/out")
-    assert not warehouse.exists(nightly.FACT)
+    assert nightly.current_fact(warehouse).count() == 0
     assert not warehouse.exists(nightly.EXCEPTION_LOG)
 
 

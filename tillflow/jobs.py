@@ -343,7 +343,7 @@ def restart_incremental_load(spark: SparkSession, root: str) -> DataFrame:
         except _Stop:
             continue
     nightly.apply_pending(inputs, dim, warehouse, files_per_step=step)
-    return warehouse.read(nightly.FACT).select(*schemas.FACT_COLUMNS)
+    return nightly.current_fact(warehouse)
 
 
 def clustered_fact_layout(spark: SparkSession, root: str) -> DataFrame:

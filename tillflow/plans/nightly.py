@@ -33,6 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillflow import schemas
 from tillflow.operators import forecast, incremental, quality, reports, sales
+from tillflow.plans.fact_store import MonthlyFact
 from tillflow.runs import Run
 from tillflow.sinks.exports import write_sorted_csv
 from tillflow.sinks.warehouse import Warehouse
@@ -163,7 +164,9 @@ def run_snapshot(inputs: Inputs, warehouse: Warehouse, export_root: str, run: Ru
     batch = tables.pos_rows(inputs.pos).where(F.col("export_file") == F.lit(batch_name))
     _raise_on_failing(batch, "snapshot")
 
-    fact = warehouse.replace(sales.build_fact(batch, dim), FACT)
+    store = MonthlyFact(warehouse, FACT)
+    store.rebuild(sales.build_fact(batch, dim))
+    fact = store.read()
     findings = quality.validation_findings(batch, fact, run)
     warehouse.append(findings, EXCEPTION_LOG)
     written = refresh_reports(warehouse, fact, dim, expenses, run)
@@ -206,8 +209,9 @@ def apply_pending(
         runs = [Run() for _ in chunk]
         run_table = incremental.file_runs(spark, chunk, runs)
         chunk_raw = pos.join(run_table.select("export_file"), "export_file", "left_semi")
-        before = warehouse.read(FACT, schema=schemas.FACT).select(*schemas.FACT_COLUMNS)
-        warehouse.replace(incremental.apply_files(before, chunk_raw, dim), FACT)
+        store = MonthlyFact(warehouse, FACT)
+        before = store.read()
+        store.upsert(sales.merge_in_load_order(chunk_raw, dim))
         if stop_hook:
             stop_hook("fact", [f.name for f in chunk])
         findings = incremental.per_file_findings(chunk_raw, before, dim, run_table)
@@ -242,7 +246,7 @@ def run_incremental(
     files, failed = apply_pending(inputs, dim, warehouse, files_per_step, stop_hook)
     if failed is not None:
         raise BatchFailed(f"incremental: export {files[failed].name} cannot be built; earlier files are applied")
-    fact = warehouse.read(FACT, schema=schemas.FACT)
+    fact = MonthlyFact(warehouse, FACT).read()
     written = refresh_reports(warehouse, fact, dim, expenses, run)
     last = files[-1].name if files else "incremental"
     export_all(warehouse, written, f"{export_root.rstrip('/')}/{run.run_id}", last)
@@ -258,3 +262,8 @@ def run_nightly(inputs: Inputs, warehouse: Warehouse, export_root: str, mode: st
     if mode == "incremental":
         return run_incremental(inputs, warehouse, export_root, **options)
     raise ValueError(f"unknown mode {mode!r}: use 'snapshot' or 'incremental'")
+
+
+def current_fact(warehouse: Warehouse) -> DataFrame:
+    """The kept sales fact of a warehouse."""
+    return MonthlyFact(warehouse, FACT).read()

@@ -140,3 +140,91 @@ class Warehouse:
         if self._has_appends(name):
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/data")
         return self.spark.createDataFrame([], schema)
+
+
+PART_COMMIT_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType(), False),
+        StructField("part", StringType(), False),
+        StructField("version", StringType(), False),
+        StructField("path", StringType(), True),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)
+
+PART_FOLDER = "_part"
+
+
+class PartitionedTable:
+    """A table kept as independently versioned parts (one per month, say).
+
+    Replacing some parts writes only those parts, as a new version, and
+    commits them with one small record listing each replaced part and its
+    folder (no folder for a part that became empty); the other parts keep
+    their folders.  A reader resolves each part's latest folder when it is
+    created, so a DataFrame keeps reading the version it started with even
+    after later commits.  The part column stays in the data files, so the
+    parts can be read directly as a list of folders.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, part_column: str, schema: StructType):
+        self.warehouse = warehouse
+        self.name = name
+        self.part_column = part_column
+        self.schema = schema
+        self._paths: dict[str, str | None] | None = None
+
+    @property
+    def _log(self) -> str:
+        return f"{self.warehouse.root}/_part_commits"
+
+    def part_paths(self) -> dict[str, str | None]:
+        """Latest folder of every part ever written (None when empty)."""
+        if self._paths is None:
+            self._paths = {}
+            try:
+                log = self.warehouse.spark.read.schema(PART_COMMIT_SCHEMA).parquet(self._log)
+            except Exception:  # nothing committed yet
+                return self._paths
+            latest = (
+                log.where(F.col("table_name") == self.name)
+                .groupBy("part")
+                .agg(F.max(F.struct("version", "path")).alias("v"))
+                .collect()
+            )
+            self._paths = {r.part: r.v.path for r in latest}
+        return self._paths
+
+    def parts(self) -> list[str]:
+        return sorted(p for p, path in self.part_paths().items() if path)
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only the given parts (their folders alone are read)."""
+        wanted = self.part_paths() if parts is None else {p: self.part_paths().get(p) for p in parts}
+        folders = sorted(path for path in wanted.values() if path)
+        if not folders:
+            return self.warehouse.spark.createDataFrame([], self.schema)
+        return self.warehouse.spark.read.schema(self.schema).parquet(*folders)
+
+    def replace_parts(self, df: DataFrame, parts: Sequence[str], sort_within: Sequence[str] = ()) -> None:
+        """Make ``df`` the whole content of ``parts``: every row of ``df``
+        must fall in one of them, and a listed part without rows becomes
+        empty.  Rows are range-partitioned on the part and sort columns, so a
+        large part is written by many tasks."""
+        spark = self.warehouse.spark
+        version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.warehouse.root}/{self.name}/v={version}"
+        part_text = F.col(self.part_column).cast("string")
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(PART_FOLDER, part_text)
+        out = out.repartitionByRange(PART_FOLDER, *sort_within).sortWithinPartitions(PART_FOLDER, *sort_within)
+        out.write.mode("errorifexists").partitionBy(PART_FOLDER).parquet(folder)
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        written = {s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{PART_FOLDER}=")}
+        now = datetime.now(timezone.utc)
+        rows = [(self.name, p, version, f"{folder}/{PART_FOLDER}={p}" if p in written else None, now) for p in sorted(set(parts) | written)]
+        spark.createDataFrame(rows, PART_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        paths = self.part_paths()
+        for _, p, _, path, _ in rows:
+            paths[p] = path
