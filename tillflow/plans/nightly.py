@@ -33,6 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillflow import schemas
 from tillflow.operators import forecast, incremental, quality, reports, sales
+from tillflow.operators.joins import bounded_broadcast
 from tillflow.plans.fact_store import MonthlyFact
 from tillflow.runs import Run
 from tillflow.sinks.exports import write_sorted_csv
@@ -103,10 +104,11 @@ class Inputs:
 
 def exception_log(warehouse: Warehouse) -> DataFrame:
     """Every recorded run's findings (findings of unrecorded steps are left
-    out); the run list is small, one row per file and run."""
+    out).  The run list has one row per file and run; it is broadcast
+    only while its size is within the broadcast bound."""
     log = warehouse.read_appended(EXCEPTION_LOG, LOG_FILE_RUN)
     recorded = warehouse.read_appended(RUNS, RUN_RECORD).select("run_id").distinct()
-    return log.join(F.broadcast(recorded), "run_id", "left_semi").select(*schemas.EXCEPTION_COLUMNS)
+    return log.join(bounded_broadcast(recorded), "run_id", "left_semi").select(*schemas.EXCEPTION_COLUMNS)
 
 
 def _record_runs(warehouse: Warehouse, mode: str, entries: Sequence[tuple[Run, str]]) -> None:
@@ -226,7 +228,7 @@ def apply_pending(
 def incremental_summary(warehouse: Warehouse) -> DataFrame:
     """One row per applied file: its run id and finding counts."""
     recorded = applied_files(warehouse).select("export_file", "run_id")
-    log = warehouse.read_appended(EXCEPTION_LOG, LOG_FILE_RUN).join(F.broadcast(recorded), "run_id")
+    log = warehouse.read_appended(EXCEPTION_LOG, LOG_FILE_RUN).join(bounded_broadcast(recorded), "run_id")
     return incremental.per_file_summary(log, recorded)
 
 
