@@ -36,7 +36,7 @@ from tillflow.llm.storage import stored
 from tillflow.sources.tables import read_table
 
 PARITY_BITS = 2048
-PIVOT_TURNS = 2  # how often a document is compared with one other of its blocks before all that are left apart
+PIVOT_TURNS = 3  # how often a document is compared with one other of its blocks before all that are left apart
 
 
 def shingles(text: np.ndarray, size: int) -> np.ndarray:
@@ -101,9 +101,7 @@ def _parity(found: np.ndarray) -> np.ndarray:
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    flat = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+    return words.lists([row.view(np.int64) for row in rows], np.int64)
 
 
 def described(text, size: int, percent: int):

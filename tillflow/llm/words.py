@@ -112,3 +112,9 @@ def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
     steps[at] += 1
     steps[at + size] -= 1
     return np.cumsum(steps[:-1]) > 0
+
+
+def lists(rows: list[np.ndarray], kind: type) -> pa.Array:
+    """An Arrow array of lists from one array per row."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, kind)))
