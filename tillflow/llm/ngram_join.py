@@ -6,8 +6,8 @@ product is never formed whole.  The n-gram columns are dealt into blocks by
 hash, and each document is described by one digest per block:
 
 * A similarity of s or more bounds how many n-grams two sets of given sizes may
-  differ in.  With one block more than that bound, at least one block is equal
-  in both, so documents without an equal block are never compared.
+  differ in, and so in how many blocks.  One digest more than that bound is kept of
+  each document, and documents without a common one are never compared.
 * For documents with an equal block, a parity bit per column group gives a lower
   bound on the number of differing n-grams; pairs above the size-derived bound
   are discarded.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +49,21 @@ def shingles(text: np.ndarray, size: int) -> np.ndarray:
 
 
 class SizeClass:
-    """Sets of ``least`` to ``most`` n-grams, with the greatest difference that similar sets up to that size have."""
+    """Sets of ``least`` to ``most`` n-grams, with the greatest difference that similar sets up to that size have.
+
+    There are so many ``blocks`` that even the smallest set compared here rarely has too few non-empty ones."""
 
     def __init__(self, least: int, percent: int):
         self.least = least
         self.most = least * 100 * 100 // (percent * percent)
         self.differing = 2 * self.most * (100 - percent) // (100 + percent)
-        self.blocks = self.differing + 1 + (self.differing + 31) // 32
+        fewest = max(1, least * percent // 100)
+        self.blocks = self.differing + 1
+        while self.blocks < 8 * fewest:
+            empty = exp(-fewest / self.blocks)
+            if self.blocks * (1 - empty) - 2 * sqrt(self.blocks * empty * (1 - empty)) > self.differing:
+                break
+            self.blocks += 1 + self.blocks // 64
 
 
 @lru_cache(maxsize=4)
@@ -66,8 +75,9 @@ def _size_classes(percent: int, up_to: int) -> list[SizeClass]:
 
 
 def _block_digests(found: np.ndarray, size_class: SizeClass) -> Iterator[np.ndarray]:
-    """Digests of a set's non-empty column blocks.
+    """Digests of a set's non-empty column blocks, the least of them: one more than similar sets may differ in.
 
+    Of two sets that differ in at most d blocks, the d + 1 least digests have one in common.
     If so few blocks are non-empty that a similar set could differ in all of them, the columns are dealt anew as
     well.  A similar set with which no block is shared has as few, so it is dealt the same way."""
     deal = 0
@@ -76,7 +86,8 @@ def _block_digests(found: np.ndarray, size_class: SizeClass) -> Iterator[np.ndar
         block = ((dealt >> np.uint64(32)) * np.uint64(size_class.blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(size_class.blocks)))
         tag = block[starts] + np.uint64((size_class.least << 24) + (deal << 56))
-        yield words.mix(np.add.reduceat(dealt, starts) ^ words.mix(tag))
+        digests = words.mix(np.add.reduceat(dealt, starts) ^ words.mix(tag))
+        yield np.sort(digests)[: size_class.differing + 1]
         if len(starts) > size_class.differing:
             return
         deal += 1
