@@ -113,3 +113,14 @@ def test_nightly_snapshot_from_csv_files(spark, scratch_dir):
     inputs = nightly.Inputs.from_csv(spark, catalog, expenses, exports)
     row = nightly.run_snapshot(inputs, Warehouse(spark, os.path.join(scratch_dir, "wh")), os.path.join(scratch_dir, "out")).first()
     assert (row.invalid_quantity_rows, row.invalid_unit_price_rows, row.duplicate_transaction_rows, row.missing_product_reference_rows) == (1, 1, 1, 0)
+
+
+def test_export_files_load_whatever_their_name(spark, scratch_dir):
+    header = "transaction_id,store_id,sku,sale_ts,quantity,unit_price\n"
+    names = ["pos 2025-01-01.csv", "pos+a%20b_2025-01-02.csv", "pos_é_2025-01-03.csv"]
+    for i, name in enumerate(names):
+        _write(scratch_dir, name, f"{header}T{i},S1,A,2025-01-01 10:00:00,1,2.00\n")
+        os.utime(os.path.join(scratch_dir, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    rows = csv_files.read_pos_exports_with_times(spark, scratch_dir).orderBy("transaction_id").collect()
+    assert [r.export_file for r in rows] == names
+    assert [int(r.exported_at.timestamp()) for r in rows] == [1_700_000_000 + i for i in range(3)]

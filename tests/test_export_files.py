@@ -80,3 +80,11 @@ def test_loaded_rows_are_one_per_data_line_of_clean_files(spark, sf_small):
     expected = raw.where("line_no > 1 AND line <> ''").join(bad, "export_file", "left_anti").count()
     assert loaded.count() == expected
     assert loaded.groupBy("export_file", "line_no").count().where("count > 1").count() == 0
+
+
+def test_long_quoted_fields_load_and_a_trailing_carriage_return_does_not(spark):
+    text = 'x""y' * 250_000
+    good = f'T1,S1,"{text}",2025-06-20 10:00:00,1,1.99'
+    lines = _lines(spark, {"a.csv": [HEADER, good], "b.csv": [HEADER, "T2,S1,A,2025-06-20 10:00:00,1,1.99\r"]})
+    rows = export_files.load_pos_export_files(lines).collect()
+    assert [(r.transaction_id, r.sku) for r in rows] == [("T1", 'x"y' * 250_000)]

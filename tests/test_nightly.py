@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillflow import jobs, schemas
 from tillflow.operators import incremental, quality, sales
 from tillflow.plans import nightly
-from tillflow.plans.layout import store_date_range, write_clustered_fact
+from tillflow.plans.layout import CLUSTERED_EXPENSES, store_date_range, write_clustered_fact
 from tillflow.runs import Run
 from tillflow.sinks.exports import read_csv, write_sorted_csv
 from tillflow.sinks.warehouse import Warehouse
@@ -119,6 +119,45 @@ def test_restart_after_a_stop_inside_a_step_equals_uninterrupted_load(spark, inp
     assert runs <= {r.run_id for r in nightly.applied_files(warehouse).collect()}
 
 
+def test_a_stop_inside_a_step_of_several_files_changes_no_findings(spark, inputs, scratch_dir):
+    expected_fact, expected_counts = _one_file_at_a_time(spark, inputs)
+    warehouse = Warehouse(spark, f"{scratch_dir}/wh")
+    dim = tables.load_product_catalog(inputs.catalog)
+
+    def stop_after_fact(stage, files):
+        if stage == "fact" and "pos_2025-01-03.csv" in files:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        nightly.apply_pending(inputs, dim, warehouse, files_per_step=2, stop_hook=stop_after_fact)
+    warehouse = Warehouse(spark, f"{scratch_dir}/wh")
+    nightly.apply_pending(inputs, dim, warehouse, files_per_step=1)  # restarted with other steps
+    summary = nightly.incremental_summary(warehouse).collect()
+    assert {r.export_file: tuple(r[c] for c in schemas.SUMMARY_COUNTS) for r in summary} == expected_counts
+    assert same(nightly.current_fact(warehouse).collect(), expected_fact.collect())
+
+
+def test_a_snapshot_between_incremental_runs_loses_no_sales(spark, inputs, scratch_dir):
+    warehouse = Warehouse(spark, f"{scratch_dir}/wh")
+    first = nightly.Inputs(inputs.catalog, inputs.expenses, inputs.pos.where("export_file < 'pos_2025-01-03.csv'"))
+    nightly.run_incremental(first, warehouse, f"{scratch_dir}/out")
+    nightly.run_snapshot(inputs, warehouse, f"{scratch_dir}/out")
+    nightly.run_incremental(inputs, warehouse, f"{scratch_dir}/out")
+    expected = sales.merge_in_load_order(inputs.pos, tables.load_product_catalog(inputs.catalog))
+    assert same(nightly.current_fact(warehouse).collect(), expected.collect())
+    assert warehouse.read(nightly.DIM_PRODUCT).count() == 2
+    assert warehouse.read(CLUSTERED_EXPENSES).count() == 1
+
+
+def test_a_bad_kept_row_fails_though_a_later_file_replaces_it(spark, inputs):
+    dim = tables.load_product_catalog(inputs.catalog)
+    for sku, price in ((None, D("1.00")), ("SKU-A", D("99999999.00"))):
+        row = ("T1", "S1", sku, _ts(1, 23), 2_000_000, price, "pos_2025-01-01.csv", _at(1))
+        pos = inputs.pos.union(spark.createDataFrame([row], schemas.POS_RAW))
+        with pytest.raises(Exception, match="null required value|revenue"):
+            sales.merge_in_load_order(pos, dim).collect()
+
+
 def test_failing_file_stops_the_load_after_earlier_files(spark, inputs, scratch_dir):
     bad = ("T9", None, "SKU-A", _ts(3), 1, D("1.00"), "pos_2025-01-03.csv", _at(3))
     broken = nightly.Inputs(inputs.catalog, inputs.expenses, inputs.pos.union(spark.createDataFrame([bad], schemas.POS_RAW)))
@@ -133,7 +172,7 @@ def test_snapshot_run_summarizes_the_newest_file(spark, inputs, scratch_dir):
     row = nightly.run_snapshot(inputs, warehouse, f"{scratch_dir}/out").first()
     # newest file: one bad quantity (T6); T5 is matched, no repeats
     assert (row.invalid_quantity_rows, row.invalid_unit_price_rows, row.duplicate_transaction_rows, row.missing_product_reference_rows) == (1, 0, 0, 0)
-    assert nightly.current_fact(warehouse).count() == 2
+    assert nightly.current_fact(warehouse, nightly.SNAPSHOT_FACT).count() == 2
 
 
 def test_snapshot_with_a_failing_batch_writes_nothing(spark, inputs, scratch_dir):
@@ -142,7 +181,7 @@ def test_snapshot_with_a_failing_batch_writes_nothing(spark, inputs, scratch_dir
     warehouse = Warehouse(spark, f"{scratch_dir}/wh")
     with pytest.raises(nightly.BatchFailed):
         nightly.run_snapshot(broken, warehouse, f"{scratch_dir}/out")
-    assert nightly.current_fact(warehouse).count() == 0
+    assert nightly.current_fact(warehouse, nightly.SNAPSHOT_FACT).count() == 0
     assert not warehouse.exists(nightly.EXCEPTION_LOG)
 
 

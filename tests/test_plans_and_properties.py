@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import same
 from tillflow import jobs
-from tillflow.operators import sales
+from tillflow.operators import reports, sales
 from tillflow.sources import tables
 
 
@@ -14,8 +14,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _fact(spark, folder):
+    catalog = tables.load_product_catalog(tables.read_table(spark, folder, tables.PRODUCT_CATALOG))
+    return sales.build_fact(tables.pos_rows(tables.read_table(spark, folder, tables.POS_SALES_RAW)), catalog)
+
+
 def test_fact_build_runs_without_python_and_broadcasts_the_catalog(spark, sf_small):
-    plan = _plan(jobs.build_fact(spark, sf_small))
+    plan = _plan(_fact(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
@@ -25,7 +30,7 @@ def _read_schemas(plan: str) -> list[str]:
 
 
 def test_fact_scan_reads_only_needed_columns(spark, sf_small):
-    schemas_read = _read_schemas(_plan(jobs.daily_sales_summary(spark, sf_small)))
+    schemas_read = _read_schemas(_plan(reports.daily_sales_summary(_fact(spark, sf_small))))
     pos_scans = [r for r in schemas_read if "transaction_id" in r]
     assert pos_scans and all("exported_at" not in r and "export_file" not in r for r in pos_scans)
 

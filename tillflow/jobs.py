@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import schemas
 from tillflow.operators import estimates, forecast, incremental, models, quality, reports, sales
 from tillflow.plans import nightly
-from tillflow.plans.layout import write_clustered_fact
+from tillflow.plans.fact_store import MonthlyFact
+from tillflow.plans.layout import store_date_range, write_clustered_expenses, write_clustered_fact
 from tillflow.runs import replay_run
-from tillflow.sinks.exports import write_sorted_csv
+from tillflow.sinks.exports import PLAIN_TIMES, write_sorted_csv
 from tillflow.sinks.warehouse import Warehouse
 from tillflow.sources import export_files, tables
 from tillflow.streaming import pos_stream
@@ -39,18 +40,24 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return tables.pos_rows(tables.read_table(spark, root, tables.POS_SALES_RAW))
 
 
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, "warehouse"))
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return sales.build_fact(_raw(spark, root), _catalog(spark, root))
+    """The sales fact as written.  Writing computes every column, so a row that must fail the build fails each report."""
+    return _warehouse(spark).replace(sales.build_fact(_raw(spark, root), _catalog(spark, root)), nightly.FACT)
 
 
 # -- loads -------------------------------------------------------------------
 
 def load_product_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _catalog(spark, root)
+    return _warehouse(spark).replace(_catalog(spark, root), nightly.DIM_PRODUCT)
 
 
 def load_store_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return tables.load_store_expenses(_expenses(spark, root))
+    expenses = tables.load_store_expenses(_expenses(spark, root))
+    return write_clustered_expenses(expenses, _warehouse(spark)).select(*expenses.columns)
 
 
 def load_latest_export(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +65,11 @@ def load_latest_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_pos_export_files(spark: SparkSession, root: str) -> DataFrame:
-    return export_files.load_pos_export_files(tables.read_table(spark, root, tables.POS_EXPORT_LINES))
+    """Stores the rows of all sound export files, and a report of the rejected ones beside them."""
+    warehouse = _warehouse(spark)
+    lines = tables.read_table(spark, root, tables.POS_EXPORT_LINES)
+    warehouse.replace(export_files.rejected_files(lines), "rejected_export_files")
+    return warehouse.replace(export_files.load_pos_export_files(lines), "pos_staging")
 
 
 def pos_type_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -88,21 +99,26 @@ def fact_required_null_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return sales.merge_in_load_order(_raw(spark, root), _catalog(spark, root))
+    store = MonthlyFact(_warehouse(spark), nightly.FACT)
+    store.upsert(sales.merge_in_load_order(_raw(spark, root), _catalog(spark, root)))
+    return store.read()
 
 
 def store_sales_date_range_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.store_sales_date_range(_fact(spark, root), "S000001", date(2024, 3, 1), date(2024, 3, 31))
+    clustered = clustered_fact_layout(spark, root)
+    return store_date_range(clustered, "S000001", date(2024, 3, 1), date(2024, 3, 31)).select(*schemas.FACT_COLUMNS)
 
 
 # -- reports -----------------------------------------------------------------
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_sales_summary(_fact(spark, root))
+    return _warehouse(spark).replace(reports.daily_sales_summary(_fact(spark, root)), nightly.DAILY)
 
 
 def monthly_profitability(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_profitability(_fact(spark, root), _catalog(spark, root), _expenses(spark, root), replay_run())
+    fact, catalog = _fact(spark, root), _catalog(spark, root)
+    report = reports.monthly_profitability(fact, catalog, _expenses(spark, root), replay_run())
+    return _warehouse(spark).replace(report, nightly.MONTHLY)
 
 
 def monthly_store_sales_cogs(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +200,7 @@ def product_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
 # -- forecasts -----------------------------------------------------------------
 
 def demand_forecast_7d_ma(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.demand_forecast(_fact(spark, root), replay_run())
+    return _warehouse(spark).replace(forecast.demand_forecast(_fact(spark, root), replay_run()), nightly.FORECAST)
 
 
 def demand_forecast_calendar_7d(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +231,9 @@ def price_elasticity_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_findings(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    return quality.validation_findings(raw, sales.build_fact(raw, _catalog(spark, root)), replay_run())
+    warehouse = _warehouse(spark)
+    warehouse.append(quality.validation_findings(raw, _fact(spark, root), replay_run()), nightly.EXCEPTION_LOG)
+    return warehouse.read_appended(nightly.EXCEPTION_LOG, schemas.EXCEPTIONS)
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -279,9 +297,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/tillflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def _export(df: DataFrame, order, spark: SparkSession, file_name: str) -> DataFrame:
+def _export(df: DataFrame, order, spark: SparkSession, file_name: str, options=None) -> DataFrame:
     folder = work_folder(spark, "exports")
-    write_sorted_csv(df, order, folder, file_name)
+    write_sorted_csv(df, order, folder, file_name, options)
     return df.orderBy(*order)
 
 
@@ -296,10 +314,7 @@ def export_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def export_exceptions(spark: SparkSession, root: str) -> DataFrame:
     """Append one run's findings over the whole POS table to an exception
     log and export the whole log, sorted, as one CSV."""
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.append(validation_findings(spark, root), nightly.EXCEPTION_LOG)
-    log = warehouse.read_appended(nightly.EXCEPTION_LOG, schemas.EXCEPTIONS)
-    return _export(log, nightly.exception_order(), spark, f"{tables.POS_SALES_RAW}_exceptions.csv")
+    return _export(validation_findings(spark, root), nightly.exception_order(), spark, f"{tables.POS_SALES_RAW}_exceptions.csv", PLAIN_TIMES)
 
 
 def nightly_snapshot_run(spark: SparkSession, root: str) -> DataFrame:

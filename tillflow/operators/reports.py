@@ -115,7 +115,7 @@ def month_to_date_store_revenue(fact: DataFrame) -> DataFrame:
         .orderBy("sale_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return daily.withColumn("mtd_revenue", F.sum("revenue").over(w))
+    return daily.withColumn("mtd_revenue", F.sum("revenue").over(w).cast("decimal(22,2)"))
 
 
 # -- monthly -----------------------------------------------------------------

@@ -109,17 +109,17 @@ def per_file_latest(raw: DataFrame) -> DataFrame:
     """Each file's own winner per transaction id, as a one-file build would
     keep it, with required values enforced per file."""
     kept = keep_latest(clean_sales(raw), within=("transaction_id", "export_file"))
+    revenue = checked_cast(money_product("quantity", "unit_price"), schemas.LINE_MONEY, "revenue")
     return kept.select(
         "transaction_id",
         require_not_null("store_id", "store_id").alias("store_id"),
-        "sku_norm",
-        require_not_null("sku_norm", "sku").alias("_sku_checked"),
+        require_not_null("sku_norm", "sku").alias("sku_norm"),
         require_not_null("sale_ts", "sale_ts").alias("sale_ts"),
         require_not_null("quantity", "quantity").alias("quantity"),
-        require_not_null("unit_price", "unit_price").alias("unit_price"),
+        F.when(revenue.isNotNull(), require_not_null("unit_price", "unit_price")).alias("unit_price"),
         "export_file",
         "exported_at",
-    ).drop("_sku_checked")
+    )
 
 
 def merge_in_load_order(raw: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -35,12 +35,15 @@ from tillflow import schemas
 from tillflow.operators import forecast, incremental, quality, reports, sales
 from tillflow.operators.joins import bounded_broadcast
 from tillflow.plans.fact_store import MonthlyFact
+from tillflow.plans.layout import write_clustered_expenses
 from tillflow.runs import Run
-from tillflow.sinks.exports import write_sorted_csv
+from tillflow.sinks.exports import PLAIN_TIMES, write_sorted_csv
 from tillflow.sinks.warehouse import Warehouse
 from tillflow.sources import csv_files, tables
 
 FACT = "fact_sales"
+SNAPSHOT_FACT = "snapshot_fact_sales"  # apart, as a snapshot holds one export file only
+DIM_PRODUCT = "dim_product"
 EXCEPTION_LOG = "exception_log"
 DAILY = "daily_sales_summary"
 MONTHLY = "monthly_profitability"
@@ -123,9 +126,11 @@ def applied_files(warehouse: Warehouse, mode: str = "incremental") -> DataFrame:
 
 # -- shared steps ---------------------------------------------------------------
 
-def check_reference_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The product dimension and the expense ledger, both checked in full."""
-    return tables.load_product_catalog(inputs.catalog), tables.load_store_expenses(inputs.expenses)
+def load_reference_tables(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The product dimension and the expense ledger, both checked in full and stored."""
+    dim = warehouse.replace(tables.load_product_catalog(inputs.catalog), DIM_PRODUCT)
+    expenses = write_clustered_expenses(tables.load_store_expenses(inputs.expenses), warehouse)
+    return dim, expenses.select(*inputs.expenses.columns)
 
 
 def _raise_on_failing(batch: DataFrame, what: str) -> None:
@@ -149,7 +154,7 @@ def export_all(warehouse: Warehouse, written: dict[str, DataFrame], export_dir:
     sorted CSV files in ``export_dir`` (one folder per run)."""
     stem = batch_name.rsplit(".", 1)[0]
     return [
-        write_sorted_csv(exception_log(warehouse), exception_order(), export_dir, f"{stem}_exceptions.csv"),
+        write_sorted_csv(exception_log(warehouse), exception_order(), export_dir, f"{stem}_exceptions.csv", PLAIN_TIMES),
         write_sorted_csv(written[MONTHLY], MONTHLY_ORDER, export_dir, "monthly_profitability.csv"),
         write_sorted_csv(written[FORECAST], FORECAST_ORDER, export_dir, "demand_forecast_7d_ma.csv"),
     ]
@@ -161,12 +166,12 @@ def run_snapshot(inputs: Inputs, warehouse: Warehouse, export_root: str, run: Ru
     """Rebuild everything from the newest export file; returns the run's
     one-row validation summary."""
     run = run or Run()
-    dim, expenses = check_reference_inputs(inputs)
+    dim, expenses = load_reference_tables(inputs, warehouse)
     batch_name = tables.latest_export_name(inputs.pos)
     batch = tables.pos_rows(inputs.pos).where(F.col("export_file") == F.lit(batch_name))
     _raise_on_failing(batch, "snapshot")
 
-    store = MonthlyFact(warehouse, FACT)
+    store = MonthlyFact(warehouse, SNAPSHOT_FACT)
     store.rebuild(sales.build_fact(batch, dim))
     fact = store.read()
     findings = quality.validation_findings(batch, fact, run)
@@ -204,6 +209,8 @@ def apply_pending(
     pending_raw = pos.where(F.col("export_file").isin(names)) if names else pos.limit(0)
     failing = incremental.first_failure(pending_raw, pending) if pending else None
     applicable = pending if failing is None else pending[:failing]
+    store = MonthlyFact(warehouse, FACT)
+    store.undo_unfinished(done)
 
     step = files_per_step or max(len(applicable), 1)
     for start in range(0, len(applicable), step):
@@ -211,7 +218,7 @@ def apply_pending(
         runs = [Run() for _ in chunk]
         run_table = incremental.file_runs(spark, chunk, runs)
         chunk_raw = pos.join(run_table.select("export_file"), "export_file", "left_semi")
-        store = MonthlyFact(warehouse, FACT)
+        store.begin(chunk[0].name)
         before = store.read()
         store.upsert(sales.merge_in_load_order(chunk_raw, dim))
         if stop_hook:
@@ -244,7 +251,7 @@ def run_incremental(
     from the final fact and export them; returns one row per applied file.
     A failing file stops the run after the files before it are applied."""
     run = run or Run()
-    dim, expenses = check_reference_inputs(inputs)
+    dim, expenses = load_reference_tables(inputs, warehouse)
     files, failed = apply_pending(inputs, dim, warehouse, files_per_step, stop_hook)
     if failed is not None:
         raise BatchFailed(f"incremental: export {files[failed].name} cannot be built; earlier files are applied")
@@ -266,6 +273,6 @@ def run_nightly(inputs: Inputs, warehouse: Warehouse, export_root: str, mode: st
     raise ValueError(f"unknown mode {mode!r}: use 'snapshot' or 'incremental'")
 
 
-def current_fact(warehouse: Warehouse) -> DataFrame:
-    """The kept sales fact of a warehouse."""
-    return MonthlyFact(warehouse, FACT).read()
+def current_fact(warehouse: Warehouse, name: str = FACT) -> DataFrame:
+    """The kept sales fact of a warehouse: that of the incremental mode, or with ``SNAPSHOT_FACT`` the other one's."""
+    return MonthlyFact(warehouse, name).read()

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -36,6 +37,15 @@ class TableMissing(LookupError):
     pass
 
 
+def _new_version() -> str:
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written yet, and not for another reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,7 +63,9 @@ class Warehouse:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path)
-        except Exception:  # no commit has been written yet
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return None
 
     def _record_commit(self, name: str, version: str, path: str) -> None:
@@ -94,7 +106,7 @@ class Warehouse:
         a contiguous key range; within files rows are sorted by
         ``sort_within`` for row-group skipping on those columns.
         """
-        version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+        version = _new_version()
         path = f"{self.root}/{name}/v={version}"
         writer_df = df
         if partition_by:
@@ -117,7 +129,9 @@ class Warehouse:
             return True
         try:
             self.spark.read.parquet(f"{self.root}/{name}/data").schema
-        except Exception:  # nothing appended yet
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return False
         self._appended.add(name)
         return True
@@ -178,23 +192,48 @@ class PartitionedTable:
     def _log(self) -> str:
         return f"{self.warehouse.root}/_part_commits"
 
+    def _commits(self) -> DataFrame | None:
+        try:
+            log = self.warehouse.spark.read.schema(PART_COMMIT_SCHEMA).parquet(self._log)
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
+            return None
+        return log.where(F.col("table_name") == self.name)
+
     def part_paths(self) -> dict[str, str | None]:
         """Latest folder of every part ever written (None when empty)."""
         if self._paths is None:
-            self._paths = {}
-            try:
-                log = self.warehouse.spark.read.schema(PART_COMMIT_SCHEMA).parquet(self._log)
-            except Exception:  # nothing committed yet
-                return self._paths
-            latest = (
-                log.where(F.col("table_name") == self.name)
-                .groupBy("part")
-                .agg(F.max(F.struct("version", "path")).alias("v"))
-                .collect()
-            )
-            self._paths = {r.part: r.v.path for r in latest}
+            commits = self._commits()
+            self._paths = {} if commits is None else self._latest(commits)
         return self._paths
 
+    @staticmethod
+    def _latest(commits: DataFrame) -> dict[str, str | None]:
+        latest = commits.groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
+        return {r.part: r.v.path for r in latest.collect()}
+
+    def version(self) -> str:
+        """The latest committed version; empty before the first."""
+        commits = self._commits()
+        return (commits.agg(F.max("version")).first()[0] or "") if commits is not None else ""
+
+    def restore(self, version: str) -> None:
+        """Make the table what it was at ``version``, as a new commit; no data is written."""
+        now = self.part_paths()
+        commits = self._commits()
+        then = {} if commits is None else self._latest(commits.where(F.col("version") <= version))
+        changed = {part: then.get(part) for part, path in now.items() if path != then.get(part)}
+        if changed:
+            self._commit(_new_version(), changed)
+
+    def _commit(self, version: str, paths: dict[str, str | None]) -> None:
+        now = datetime.now(timezone.utc)
+        rows = [(self.name, part, version, path, now) for part, path in sorted(paths.items())]
+        log = self.warehouse.spark.createDataFrame(rows, PART_COMMIT_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(self._log)
+        self.part_paths().update(paths)
+
     def parts(self) -> list[str]:
         return sorted(p for p, path in self.part_paths().items() if path)
 
@@ -212,7 +251,7 @@ class PartitionedTable:
         empty.  Rows are range-partitioned on the part and sort columns, so a
         large part is written by many tasks."""
         spark = self.warehouse.spark
-        version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+        version = _new_version()
         folder = f"{self.warehouse.root}/{self.name}/v={version}"
         part_text = F.col(self.part_column).cast("string")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(PART_FOLDER, part_text)
@@ -222,9 +261,4 @@ class PartitionedTable:
         root = jvm.org.apache.hadoop.fs.Path(folder)
         fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         written = {s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{PART_FOLDER}=")}
-        now = datetime.now(timezone.utc)
-        rows = [(self.name, p, version, f"{folder}/{PART_FOLDER}={p}" if p in written else None, now) for p in sorted(set(parts) | written)]
-        spark.createDataFrame(rows, PART_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        paths = self.part_paths()
-        for _, p, _, path, _ in rows:
-            paths[p] = path
+        self._commit(version, {p: f"{folder}/{PART_FOLDER}={p}" if p in written else None for p in {*parts, *written}})

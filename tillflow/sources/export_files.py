@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 
 # One CSV field: quoted (doubled quotes inside) or bare (no comma, no quote).
-_FIELD = r'("(?:[^"]|"")*"|[^",]*)'
-_LINE = "^" + ",".join([_FIELD] * 6) + "$"
-_INT_TEXT = r"^ *[+-]?[0-9]+ *$"
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_LINE = "^" + ",".join([_FIELD] * 6) + r"\z"
+_INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 FIELDS = ["transaction_id", "store_id", "sku", "sale_ts", "quantity", "unit_price"]
 
