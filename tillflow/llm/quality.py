@@ -185,8 +185,10 @@ def least_entropies(measured: DataFrame, quartiles: float) -> DataFrame:
     A line is fitted through all texts.  The floor lies below the median text by ``quartiles`` times the distance
     from the median to the lower quartile, and by 0.02 at least."""
     length = F.log("n_tokens")
-    line = measured.groupBy("language").agg(
-        F.coalesce(F.regr_slope("token_entropy", length), F.lit(0.0)).alias("slope")
+    line = stored(
+        measured.groupBy("language").agg(
+            F.coalesce(F.regr_slope("token_entropy", length), F.lit(0.0)).alias("slope")
+        )
     )
     above = F.col("token_entropy") - F.col("slope") * length
     spread = measured.join(line, "language").groupBy("language").agg(
@@ -228,7 +230,7 @@ def judge_documents(
         .withColumn("language", F.coalesce("language", "script"))
         .withColumn("base_failed", failed)
     )
-    floors = least_entropies(measured.where(~F.col("base_failed")), quartiles)
+    floors = stored(least_entropies(measured.where(~F.col("base_failed")), quartiles))
     usual = F.col("token_entropy") >= F.col("slope") * F.log("n_tokens") + F.col("floor")
     fits = within_bands(F.col("script"), F.col("chars_per_token"), F.col("byte_share"), bands)
     return measured.join(floors, "language", "left").select(
