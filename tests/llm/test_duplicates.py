@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tillflow.llm import ngram_join
 from tillflow.llm.components import connected_components
 from tillflow.llm.ngram_join import ngram_components
 from tillflow.llm.phrases import fingerprinted, likeness
@@ -45,6 +48,21 @@ def test_near_duplicates_are_those_of_all_pairs(documents, words, odd_texts):
     assert len({c for _, c in found.values()}) > 8
 
 
+@pytest.mark.parametrize("crowd", [0, 64])
+def test_near_duplicates_in_a_crowd_of_edited_copies(documents, words, monkeypatch, crowd):
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
+    draw, base, texts = random.Random(3), words(160), {}
+    for i in range(90):  # copies about as far apart as the threshold, some of them edited further from one another
+        changed = list(texts[i - 1].split() if i % 6 == 5 else base)
+        for at in draw.sample(range(160), 2 if i % 6 == 5 else i % 7):
+            changed[at] = words(1)[0]
+        texts[i] = " ".join(changed)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(documents(texts)).collect()}
+    expected = _components(texts, 5, 80)
+    assert found == expected
+    assert len({c for _, c in found.values()}) > 3
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert ngram_components(documents({})).collect() == []
 

@@ -16,8 +16,11 @@ hash, and each document is described by one digest per block:
 Documents with equal sets count as one throughout.  Within a group of documents
 that share a block, each is first compared with a few of them only; documents
 that are in one component by then need no comparison, and only those left apart
-are compared with each other.  So large groups of near copies cost little more
-than their size, and no link between components is missed.
+are compared with each other.  In a block of many documents, even these are compared
+only if they depart from the block's largest component in the same n-grams: two
+documents that are alike, but not like a third, share some of their differences from
+it.  So large groups of near copies cost little more than their size, and no link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ from tillflow.sources.tables import read_table
 
 PARITY_BITS = 2048
 PIVOT_TURNS = 3  # how often a document is compared with one other of its blocks before all that are left apart
+CROWD = 64  # documents of a block beyond which those left apart must share changes to be compared
 
 
 def shingles(text: np.ndarray, size: int) -> np.ndarray:
@@ -161,13 +165,16 @@ def _possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return pairs.where(differing * (100 + percent) <= total * (100 - percent)).select("a", "b", "n_a", "n_b")
 
 
+def _columns(wanted: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The n-grams (``columns``) of each ``digest`` in ``wanted``."""
+    shown = wanted.distinct().join(sets.select("digest", "id"), "digest")
+    return stored(docs.join(shown, "id").select("digest", shingle_arrays(F.col("text"), size).alias("columns")))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) of set digests that have a similarity of ``percent`` % or more."""
     close = stored(_possible_links(pairs, sets, percent))
-    wanted = close.select(F.col("a").alias("digest")).union(close.select("b")).distinct()
-    shown = wanted.join(sets.select("digest", "id"), "digest")
-    columns = docs.join(shown, "id").select("digest", shingle_arrays(F.col("text"), size).alias("columns"))
-    columns = stored(columns)
+    columns = _columns(close.select(F.col("a").alias("digest")).union(close.select("b")), sets, docs, size)
     shared = F.size(F.array_intersect("c_a", "c_b"))
     for side in "ab":
         close = close.join(columns.select(F.col("digest").alias(side), F.col("columns").alias(f"c_{side}")), side)
@@ -202,12 +209,18 @@ def ngram_components(
     )
     components = sets.select(F.col("digest").alias("node"), F.col("digest").alias("component")).limit(0)
     links = None
-    for turn in range(PIVOT_TURNS + 1):
-        apart = _blocks_apart(blocks, components)
-        pairs = _pairs_with_pivot(apart, turn) if turn < PIVOT_TURNS else _all_pairs(apart)
+    for turn in range(PIVOT_TURNS):
+        pairs = _pairs_with_pivot(_blocks_apart(blocks, components), turn)
         found = stored(_links(pairs, sets, docs, size, percent))
         links = found if links is None else links.union(found)
         components = connected_components(links)
+    apart = _with_largest(_blocks_apart(blocks, components))
+    crowd = apart.where(F.col("size") > CROWD).select(F.col("largest").alias("hub"), "digest", "component").distinct()
+    changed = stored(_changes(crowd, sets, docs, size, percent))
+    pairs = _all_pairs(apart.where(F.col("size") <= CROWD)).union(_pairs_with_shared_changes(changed, percent))
+    found = _links(pairs.distinct(), sets, docs, size, percent)
+    with_hub = changed.where("like_hub and component != hub").select(F.col("digest").alias("a"), F.col("hub").alias("b"))
+    components = connected_components(links.union(found).union(with_hub))
     return _with_components(rows, sets, components, id_column)
 
 
@@ -235,14 +248,21 @@ def _pairs_with_pivot(apart: DataFrame, turn: int) -> DataFrame:
     )
 
 
+def _with_largest(apart: DataFrame) -> DataFrame:
+    """``apart`` with the number of documents (``size``) and the largest component (``largest``) of each block."""
+    counts = apart.groupBy("signature", "component").count()
+    blocks = counts.groupBy("signature").agg(
+        F.sum("count").alias("size"), F.max_by("component", F.struct("count", "component")).alias("largest")
+    )
+    return stored(apart.join(blocks, "signature"))
+
+
 def _all_pairs(apart: DataFrame) -> DataFrame:
     """Every two documents of different components that share a block.
 
     Only documents outside a block's largest component are paired with the block's others, so a large component does
     not meet itself."""
-    sizes = apart.groupBy("signature", "component").count()
-    largest = sizes.groupBy("signature").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    few = apart.join(largest, "signature").where("component != largest")
+    few = apart.where("component != largest").select("signature", "digest", "component")
     other = apart.select("signature", F.col("digest").alias("other"), F.col("component").alias("with"))
     return (
         few.join(other, "signature")
@@ -252,6 +272,68 @@ def _all_pairs(apart: DataFrame) -> DataFrame:
     )
 
 
+def _changes(crowd: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The n-grams in which each document of ``crowd`` and its ``hub`` differ (``changes``).
+
+    A hub is the document that gives the largest component its name.  Changes are in an order that is the same for all
+    documents of a hub: first what the hub lacks, which few documents share, then what only the hub has.  ``like_hub``
+    tells whether the two are similar."""
+    columns = _columns(crowd.select("digest").union(crowd.select("hub")), sets, docs, size)
+    of_hub = columns.select(F.col("digest").alias("hub"), F.col("columns").alias("hub_columns"))
+    return (
+        crowd.where("digest != hub")
+        .join(columns, "digest")
+        .join(of_hub, "hub")
+        .select(
+            "hub",
+            "digest",
+            "component",
+            F.size("columns").alias("n"),
+            F.size("hub_columns").alias("n_hub"),
+            F.concat(
+                F.array_except("columns", "hub_columns"), F.array_except("hub_columns", "columns")
+            ).alias("changes"),
+        )
+        .withColumn("like_hub", F.size("changes") * (100 + percent) <= (F.col("n") + F.col("n_hub")) * (100 - percent))
+    )
+
+
+def _pairs_with_shared_changes(changed: DataFrame, percent: int) -> DataFrame:
+    """Documents of different components whose changes against their hub allow them to be similar.
+
+    Similar sets of a and b n-grams differ in at most (a + b) * (100 - percent) / (100 + percent).  If they have x and
+    y changes, they share at least half of what x + y exceeds that by.  This is above zero unless both are like the
+    hub, and then both are in its component.  So they meet in one of their first changes, and from the places of the
+    first common one follows how many they can share at most."""
+    n_changes, n, n_hub = F.size("changes"), F.col("n"), F.col("n_hub")
+    least_shared = F.floor((n_changes * (100 + percent) + (n_hub - n) * (100 - percent)) / (2 * (100 + percent)))
+    needed = F.when(F.col("like_hub"), n_changes - least_shared).otherwise(
+        F.least(n_changes, F.floor(n * (100 - percent) / percent) + 1)
+    )
+    first = changed.select(
+        "hub",
+        "digest",
+        "component",
+        "like_hub",
+        "n",
+        n_changes.alias("n_changes"),
+        F.posexplode(F.slice("changes", F.lit(1), needed.cast("int"))).alias("place", "change"),
+    )
+    a, b = first.alias("a"), first.alias("b")
+    can_share = F.least(F.expr("a.n_changes - a.place"), F.expr("b.n_changes - b.place"))
+    differing = F.expr("a.n_changes + b.n_changes") - 2 * can_share
+    return (
+        a.join(
+            b,
+            F.expr("a.hub = b.hub and a.change = b.change and a.digest < b.digest and a.component != b.component")
+            & F.expr("not (a.like_hub and b.like_hub)")
+            & (differing * (100 + percent) <= F.expr("a.n + b.n") * (100 - percent)),
+        )
+        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
+        .distinct()
+    )
+
+
 def _with_components(rows: DataFrame, sets: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
     named = sets.join(components.withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", "id", F.coalesce("component", "digest").alias("component")
