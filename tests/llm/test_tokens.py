@@ -7,9 +7,10 @@ import re
 from base64 import b64decode
 from pathlib import Path
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillflow.llm.bpe import encode_documents
+from tillflow.llm.bpe import decoded, encode_documents, read_definition
 from tillflow.llm.token_counts import count_tokens
 
 # Texts made up to look like special tokens, or to have unusual spacing.
@@ -21,12 +22,14 @@ def test_ids_and_decoded_text_equal_the_library(documents, odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    rows = encode_documents(documents(texts)).collect()
+    tokens = encode_documents(documents(texts))
+    rows = tokens.withColumn("from_ids", decoded(F.col("ids"), read_definition())).collect()
     assert len(rows) == len(texts)
     for row in rows:
         ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert list(row.ids) == ids, row.doc_id
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False), row.doc_id
+        assert row.from_ids == row.decoded, row.doc_id
 
 
 def _greedy(word: bytes, vocabulary: set[bytes], longest: int) -> int:

@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, repeat
 from pathlib import Path
 
 import numpy as np
@@ -25,31 +26,51 @@ from tillflow.llm.words import lists
 from tillflow.sources.tables import read_table
 
 _KEPT = 500_000  # parts of texts that a worker remembers; the memory is emptied when it holds more
-_SPACES = re.compile(r"[\t\n\v\f\r]")
 
 
 class _Fragments:
     """Encodes words fragment by fragment, with the merges of a tokenizer's ``model``."""
 
     def __init__(self, model: dict):
+        from tokenizers import Tokenizer
         from tokenizers.models import BPE
 
         merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         suffix = model["end_of_word_suffix"] or ""
-        self.inner = BPE(vocab=model["vocab"], merges=merges)
-        self.last = BPE(vocab=model["vocab"], merges=merges, end_of_word_suffix=suffix) if suffix else self.inner
-        bare = (token.removesuffix(suffix) for token in model["vocab"])
-        self.joined = {pair for token in bare for pair in zip(token, token[1:], strict=False)}
-
-    def word(self, word: str) -> list[int]:
-        """The ids of one word, cut at every pair of characters that no token holds."""
-        ids, start = [], 0
-        for cut, pair in enumerate(zip(word, word[1:], strict=False), 1):
-            if pair not in self.joined:
-                ids.extend(token.id for token in self.inner.tokenize(word[start:cut]))
-                start = cut
-        ids.extend(token.id for token in self.last.tokenize(word[start:]))
-        return ids
+        rules = {"vocab": model["vocab"], "merges": merges, "unk_token": model["unk_token"]}
+        self.inner = Tokenizer(BPE(**rules))
+        self.last = Tokenizer(BPE(**rules, end_of_word_suffix=suffix)) if suffix else self.inner
+        bare = [token.removesuffix(suffix) for token in model["vocab"]]
+        characters = sorted({c for token in bare for c in token})
+        self.number = np.zeros(0x110000, np.int16)  # of each character; 0 stands for those that no token holds
+        self.number[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        self.joined = np.zeros((len(characters) + 1, len(characters) + 1), bool)
+        for token in bare:
+            numbers = self.number[[ord(c) for c in token]]
+            self.joined[numbers[:-1], numbers[1:]] = True
+
+    def encode(self, text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words of ``text`` between ``starts`` and ``ends``, and the number of the word of each id.
+
+        Words are cut at every pair of characters that no token holds."""
+        numbers = self.number[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        cuts = np.flatnonzero(~self.joined[numbers[:-1], numbers[1:]]) + 1
+        word = np.searchsorted(starts, cuts, "right") - 1
+        within = (word >= 0) & (cuts > starts[word]) & (cuts < ends[word])
+        cuts, word = cuts[within], word[within]
+        begins = np.sort(np.concatenate([starts, cuts]))
+        stops = np.sort(np.concatenate([ends, cuts]))
+        of_word = np.searchsorted(starts, begins, "right") - 1
+        is_last = stops == ends[of_word]
+        ids, fragment = [], []
+        for model, chosen in ((self.last, np.flatnonzero(is_last)), (self.inner, np.flatnonzero(~is_last))):
+            if len(chosen):
+                pieces = [text[i:j] for i, j in zip(begins[chosen].tolist(), stops[chosen].tolist(), strict=True)]
+                found = model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+                ids.append(np.array(found.ids, np.int32))
+                fragment.append(chosen[np.array(found.word_ids, np.int64)])
+        order = np.argsort(np.concatenate(fragment), kind="stable")
+        return np.concatenate(ids)[order], of_word[np.concatenate(fragment)[order]]
 
 
 class _Codec:
@@ -68,31 +89,50 @@ class _Codec:
         known = content["model"]["vocab"] | self.special
         self.tokens = np.empty(max(known.values()) + 1, object)
         self.tokens[list(known.values())] = list(known)
-        self.known: dict[str, list[int]] = {"": []}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Starts a new memory: the ids of the part numbered i are ``ids[ends[i] : ends[i + 1]]``."""
+        self.known = {"": 0}
+        self.ids, self.ends = array("i", [0]), array("q", [1, 1])
+
+    def _remember(self, part: str, ids: list[int]) -> None:
+        self.known[part] = len(self.ends) - 1
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
 
     def _learn(self, parts: list[str]) -> None:
         """Encodes ``parts``, all at once unless one of them holds a special token or another kind of space."""
         joined = " ".join(parts)
         if self.split.search(joined):
             for part in parts:
-                self.known[part] = self._with_special(part)
+                self._remember(part, self._with_special(part))
             return
         clean = self.rules.normalizer.normalize_str(joined)
         ends = list(accumulate(len(part) + 1 for part in clean.split(" ")))
         if len(ends) != len(parts):
             for part in parts:
-                self.known[part] = self._ids(self.rules.normalizer.normalize_str(part))
+                self._remember(part, self._ids(self.rules.normalizer.normalize_str(part)))
             return
-        found: list[list[int]] = [[] for _ in parts]
-        at = 0
-        for word, (start, _) in self.rules.pre_tokenizer.pre_tokenize_str(clean):
-            while start >= ends[at]:
-                at += 1
-            found[at].extend(self.fragments.word(word))
-        self.known.update(zip(parts, found, strict=True))
+        starts, ids, word = self._words(clean)
+        part = np.searchsorted(ends, starts, "right")[word]
+        sizes = np.bincount(part, minlength=len(parts))
+        self.known.update(zip(parts, range(len(self.ends) - 1, len(self.ends) - 1 + len(parts)), strict=True))
+        self.ends.frombytes((len(self.ids) + np.cumsum(sizes)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.tobytes())
+
+    def _words(self, clean: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the words of a normalized text start, their ids, and the number of the word of each id."""
+        found = self.rules.pre_tokenizer.pre_tokenize_str(clean)
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        words = [word for word, _ in found]
+        ends = np.cumsum([len(word) for word in words])
+        starts = np.concatenate([[0], ends[:-1]])
+        return np.array([start for _, (start, _) in found]), *self.fragments.encode("".join(words), starts, ends)
 
     def _ids(self, clean: str) -> list[int]:
-        return [x for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(clean) for x in self.fragments.word(word)]
+        return self._words(clean)[1].tolist()
 
     def _with_special(self, part: str) -> list[int]:
         ids = []
@@ -104,12 +144,22 @@ class _Codec:
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        parts = _SPACES.sub(" ", text).split(" ")
+        for space in "\t\n\v\f\r":
+            text = text.replace(space, " ")
+        parts = text.split(" ")
         if len(self.known) > _KEPT:
-            self.known = {"": []}
-        if new := [part for part in set(parts) if part not in self.known]:
-            self._learn(new)
-        return np.array(list(chain.from_iterable(map(self.known.__getitem__, parts))), np.int32)
+            self._forget()
+        numbers = np.fromiter(map(self.known.get, parts, repeat(-1)), np.int64, len(parts))
+        if len(new := np.flatnonzero(numbers < 0)):
+            self._learn(list(dict.fromkeys(parts[i] for i in new)))
+            numbers[new] = [self.known[parts[i]] for i in new]
+        ends = np.frombuffer(self.ends, np.int64)
+        starts, sizes = ends[numbers], ends[numbers + 1] - ends[numbers]
+        shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        return np.frombuffer(self.ids, np.int32)[shift + np.arange(len(shift))]
+
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(self.tokens[ids])
 
 
 @lru_cache(maxsize=1)
@@ -118,14 +168,18 @@ def _codec(definition: str) -> _Codec:
 
 
 def encoded(text, definition: str):
-    """An array column of a text's token ids under a tokenizer ``definition`` (a tokenizer file's content).
+    """A struct column of a text's token ``ids`` under a tokenizer ``definition`` (a tokenizer file's content) and the
+    text ``decoded`` from them.
 
     A null text has no tokens."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded string")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(definition)
-        return lists([codec.encode(t.as_py() or "") for t in texts], np.int32)
+        ids = [codec.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays(
+            [lists(ids, np.int32), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"]
+        )
 
     return encode(text)
 
@@ -135,10 +189,10 @@ def decoded(ids, definition: str):
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        tokens = _codec(definition).tokens
+        codec = _codec(definition)
         ends = batch.offsets.to_numpy()
         flat = batch.values.to_numpy(zero_copy_only=False)
-        return pa.array([" ".join(tokens[flat[a:b]]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+        return pa.array([codec.decode(flat[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
 
     return decode(ids)
 
@@ -156,9 +210,8 @@ def encode_documents(
     Null and empty texts give no ids and an empty text; repeated rows are encoded one by one; further columns of
     ``docs`` are left out."""
     definition = read_definition(path)
-    return docs.select(F.col(id_column), encoded(F.col(text_column), definition).alias("ids")).withColumn(
-        "decoded", decoded(F.col("ids"), definition)
-    )
+    tokens = docs.select(F.col(id_column), encoded(F.col(text_column), definition).alias("tokens"))
+    return tokens.select(id_column, "tokens.ids", "tokens.decoded")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
