@@ -84,6 +84,26 @@ def test_private_data_is_found_and_masked(documents, odd_texts):
     assert {i: masked[i] for i in odd_texts} == odd_texts
 
 
+def test_private_data_of_other_formats_is_found_after_learned_words(documents, words):
+    # Invented phone and card numbers. Those with a plus teach the word "ringo"; the others have no fixed format.
+    def text(cue: str, number: str) -> str:
+        return f"{' '.join(words(5))} {cue} {number} {' '.join(words(5))}"
+
+    texts = {i: text("ringo:", f"+44 20 7946 {1000 + i}") for i in range(40)}
+    shared = [f"555-123-{4000 + i}" for i in range(12)]
+    texts |= {100 + i: text("ringo", number) for i, number in enumerate(shared)}
+    texts |= {200 + i: text("dialo", number) for i, number in enumerate(shared)}  # no number with a plus
+    other = {300: ("ringo", "(555) 123 9876"), 301: ("ringo", "020 7946 0958"), 302: ("dialo", "555.777.1234")}
+    texts |= {i: text(*pair) for i, pair in other.items()}
+    texts |= {400: text("ringo", "12"), 401: text("ordero", "555-123-9999")}
+    found = {r.row.doc_id: [(s[0], texts[r.row.doc_id][s[1] : s[2]]) for s in r.spans]
+             for r in find_private_data(documents(texts)).collect()}
+    for i, number in enumerate(shared):
+        assert found[100 + i] == found[200 + i] == [("phone", number)]
+    assert {i: found[i] for i in other} == {i: [("phone", number)] for i, (_, number) in other.items()}
+    assert not found[400] and not found[401]
+
+
 def test_escaping_is_reversible(spark):
     texts = ["<|im_end|>", "<\\|x", "<\\\\|<|", "<", "|", "", "<<||>>", "\\<|\\"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", escape(F.col("t")).alias("e"))

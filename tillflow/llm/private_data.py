@@ -1,12 +1,13 @@
 """Personal data in texts: fixed formats, and further identifiers found by their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers of fixed formats
-are found first.  They are the seeds of a bootstrap: the word before an identifier
-together with the identifier's shape forms a pattern.  A pattern is trusted as far
-as the identifiers in it are known, and an identifier is believed as far as the
-patterns it occurs in are trusted.  A word that mostly stands before other things,
-as articles do, says little and is not trusted.  After a few turns the trusted patterns mark
-identifiers that no fixed format covers, such as a phone number without a plus.
+are found first.  They are the seeds of a bootstrap over patterns, which are the one
+or two words before an identifier, whatever the identifier looks like.  A pattern is
+trusted as far as the identifiers after it are believed, and an identifier is believed
+as far as the patterns it occurs in are trusted.  So belief also reaches patterns that
+no seed follows.  A word that mostly stands before other things, as articles do, says
+little and is not trusted.  After a few turns the trusted patterns mark identifiers
+that no fixed format covers, such as a phone number without a plus.
 """
 
 from __future__ import annotations
@@ -31,13 +32,20 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-# Words with three digits or an at sign may be identifiers.
-_CANDIDATE = re.compile(r"(?<!\S)(?=[^\s0-9@]*+(?:@|[0-9][^\s0-9@]*+[0-9][^\s0-9@]*+[0-9]))\S{4,64}(?!\S)")
-_WORD_BEFORE = re.compile(r"(\S{1,40})\s{1,3}\Z")
-_OUTSIDE = "\"'()[]{}<>,;:!?."
+# What may be an identifier: numbers, also with spaces in them, words with an at sign, and groups between colons.
+_NUMBERS = re.compile(r"(?<![\w@])[(+]?[0-9]++(?:[\x20\xa0().\-/]{1,3}+[0-9]++)*+")
+_PART = re.compile(r"[^\x20\xa0]+")
+_GOES_ON = re.compile(r"(?!x[0-9]|ext)[\w@]")
+_AT_WORD = re.compile(r"(?<!\S)[^\s@]++@\S++")
+_COLONS = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,}+(?![\w:])")
+_FOUR_PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_OUTSIDE = "\"'()[]{}<>,;:!?.="
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_MENTIONS = "array<struct<kind:string,start:int,end:int,pattern:string,instance:string,uses:int>>"
+_MENTIONS = (
+    "array<struct<kind:string,start:int,end:int,fits:array<string>,instance:string,"
+    "contexts:array<struct<pattern:string,uses:double>>>>"
+)
 
 
 def _emails(text: str):
@@ -73,41 +81,78 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _shape(value: str) -> str:
-    """Digits and letters by kind, each run once; other characters as they are."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", value))
+def _numbers(text: str):
+    """The numbers of a text.  Groups of digits between spaces belong together until they make a whole number."""
+    for run in _NUMBERS.finditer(text):
+        parts = [(m.start(), m.end(), len(_NOT_DIGIT.sub("", m[0]))) for m in _PART.finditer(text, *run.span())]
+        if _GOES_ON.match(text, run.end()):
+            parts.pop()
+        start = end = digits = last = 0
+        fours = True
+        for begin, stop, n in parts:
+            most = 19 if fours and n == 4 else 15
+            if digits and n and (last >= 7 or digits + n > most):
+                yield start, end
+                digits, fours = 0, True
+            if n:
+                start, end = start if digits else begin, stop
+                digits, last, fours = digits + n, n, fours and n == 4
+        if digits:
+            yield start, end
+
+
+def _candidates(text: str):
+    """(``start``, ``end``, ``fits``) of what may be an identifier, with the kinds that its form allows."""
+    if "@" in text:
+        for m in _AT_WORD.finditer(text):
+            value = m[0].rstrip(_OUTSIDE)
+            start = m.end() - len(m[0].lstrip(_OUTSIDE))
+            if not value.endswith("@") and text[start] != "@":
+                yield start, m.start() + len(value), ["email"]
+    if ":" in text:
+        for m in _COLONS.finditer(text):
+            if _DIGIT.search(m[0]) and ("::" in m[0] or m[0].count(":") > 2):
+                yield *m.span(), ["ip"]
+    for start, end in _numbers(text):
+        if text[start] == "(" and ")" not in text[start:end]:
+            start += 1
+        digits = len(_NOT_DIGIT.sub("", text[start:end]))
+        fits = ["card"] * (12 <= digits <= 19) + ["phone"] * (6 <= digits <= 15)
+        if _FOUR_PARTS.fullmatch(text, start, end):
+            fits.append("ip")
+        if fits:
+            yield start, end, fits
 
 
-def _mention(text: str, kind: str | None, start: int, end: int) -> dict | None:
-    before = _WORD_BEFORE.search(text, max(0, start - 44), start)
-    word = before[1].strip(_OUTSIDE).lower() if before else ""
-    value = text[start:end]
-    pattern = f"{word} {_shape(value)}"[:120]
-    return {"kind": kind, "start": start, "end": end, "pattern": pattern, "instance": value[:80]} if word else None
+def _bare(text: str) -> list[str]:
+    return [word for part in text.lower().split() if (word := part.strip(_OUTSIDE))]
 
 
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Identifiers of a text with their patterns: the given spans, and words outside them that may be identifiers.
-
-    ``uses`` tells how often the text has the word that stands before the identifier."""
-    found = [_mention(text, *span) for span in spans]
-    taken = sorted((start, end) for _, start, end in spans)
-    at = 0
-    for m in _CANDIDATE.finditer(text) if "@" in text or _DIGIT.search(text) else ():
-        start, end = m.start(), m.end()
-        while end > start and text[end - 1] in _OUTSIDE:
-            end -= 1
-        while start < end and text[start] in _OUTSIDE:
-            start += 1
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if start < end and not any(s < end and e > start for s, e in taken[at : at + 4]):
-            found.append(_mention(text, None, start, end))
-    found = [m for m in found if m]
+    """Identifiers of a text with the patterns before them: the given spans, and what else may be an identifier.
+
+    ``fits`` are the kinds it can be of.  ``uses`` tells how often the text has a pattern for each identifier after it."""
+    rest, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1:]):
+        if end > at:
+            rest += [text[at:start], "\0" * (end - max(at, start))]
+            at = end
+    rest = "".join([*rest, text[at:]])
+    named = [(kind, start, end, [kind]) for kind, start, end in spans]
+    found, after = [], Counter()
+    for kind, start, end, fits in [*named, *((None, *c) for c in _candidates(rest))]:
+        before = _bare(text[max(0, start - 90) : start])[-2:]
+        if before:
+            patterns = list(dict.fromkeys([before[-1], " ".join(before)]))
+            after.update(patterns)
+            value = text[start:end]
+            instance = value.lower() if fits in (["email"], ["ip"]) else _NOT_DIGIT.sub("", value)
+            found.append({"kind": kind, "start": start, "end": end, "fits": fits, "instance": instance[:80], "contexts": patterns})
     if found:
-        times = Counter(word.strip(_OUTSIDE) for word in text.lower().split())
+        words = _bare(text)
+        times = Counter(words) + Counter(map(" ".join, zip(words, words[1:], strict=False)))
         for mention in found:
-            mention["uses"] = max(1, times[mention["pattern"].split(" ")[0]])
+            mention["contexts"] = [{"pattern": p, "uses": max(1.0, times[p] / after[p])} for p in mention["contexts"]]
     return found
 
 
@@ -123,7 +168,8 @@ def scanned(text: Column) -> Column:
             named = [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
             rows.append({"spans": named, "mentions": mentions(written, spans)})
         span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-        mention = [*span, ("pattern", pa.string()), ("instance", pa.string()), ("uses", pa.int32())]
+        context = pa.struct([("pattern", pa.string()), ("uses", pa.float64())])
+        mention = [*span, ("fits", pa.list_(pa.string())), ("instance", pa.string()), ("contexts", pa.list_(context))]
         return pa.array(
             rows, pa.struct([("spans", pa.list_(pa.struct(span))), ("mentions", pa.list_(pa.struct(mention)))])
         )
@@ -132,35 +178,42 @@ def scanned(text: Column) -> Column:
 
 
 def trusted_patterns(graph: DataFrame, turns: int = 3, trust: float = 0.8, least: int = 3) -> DataFrame:
-    """(``pattern``, ``kind``) of the patterns whose identifiers are of one kind.
-
-    ``graph`` links patterns with instances (``pattern``, ``instance``, ``kind``, null if unknown, and ``uses`` of the
-    word before).  A pattern's score for a kind is the sum of its instances' beliefs over the uses plus one; an instance of unknown kind is
-    believed by the best score among its patterns.  Trusted patterns score ``trust`` or more and hold at least
-    ``least`` different instances of known kind."""
-    links = stored(graph.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"), F.max("uses").alias("uses")))
-    sizes = links.groupBy("pattern").agg(F.sum("uses").alias("size"), F.count("kind").alias("known"))
-    sizes = stored(sizes.where(F.col("known") >= least))
-    links = stored(links.join(sizes.select("pattern"), "pattern", "left_semi"))
-    beliefs = links.where("kind is not null").select("pattern", "instance", "kind", F.lit(1.0).alias("belief"))
-    unknown = links.where("kind is null").select("pattern", "instance")
-    believed = beliefs
+    """(``pattern``, ``kind``, ``score``) of the patterns whose identifiers are of one kind.
+
+    ``graph`` links patterns with instances (``pattern``, ``instance``, ``kind``, null if unknown, the kinds that the
+    instance ``fits``, and ``uses`` of the pattern).  A pattern's score for a kind is the sum of its instances' beliefs
+    over the uses plus one.  An instance of known kind is believed wherever it occurs, another one by the best score among
+    its patterns.  Trusted patterns score ``trust`` or more and hold at least ``least`` different instances believed
+    to be of that kind.  Patterns that could not be trusted if all their instances were known pass on no belief."""
+    links = stored(
+        graph.groupBy("pattern", "instance").agg(
+            F.max("kind").alias("kind"), F.max("fits").alias("fits"), F.max("uses").alias("uses")
+        )
+    )
+    known = stored(links.where("kind is not null").select("instance", "kind", F.lit(1.0).alias("belief")).distinct())
+    sizes = links.groupBy("pattern").agg(F.sum("uses").alias("size"), F.count("*").alias("n"))
+    sizes = stored(sizes.where((F.col("n") >= least) & (F.col("n") >= trust * (F.col("size") + 1))).drop("n"))
+    links = stored(links.drop("kind", "uses").join(sizes, "pattern"))
+    believed = known
     for turn in range(turns):
-        sums = believed.groupBy("pattern", "kind").agg(F.sum("belief").alias("belief"))
         scores = stored(
-            sums.join(sizes, "pattern").select("pattern", "kind", (F.col("belief") / (F.col("size") + 1)).alias("score"))
+            links.join(believed, "instance")
+            .where(F.array_contains("fits", F.col("kind")))
+            .groupBy("pattern", "kind")
+            .agg((F.sum("belief") / (F.first("size") + 1)).alias("score"), F.count("*").alias("n"))
         )
         if turn < turns - 1:
-            guessed = unknown.join(scores, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("belief"))
-            believed = beliefs.unionByName(unknown.join(guessed, "instance"))
-    best = scores.groupBy("pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score"))
-    return best.where(F.col("score") >= trust).select("pattern", "kind")
+            guessed = links.join(scores, "pattern").where(F.array_contains("fits", F.col("kind")))
+            both = known.unionByName(guessed.select("instance", "kind", F.col("score").alias("belief")))
+            believed = both.groupBy("instance", "kind").agg(F.max("belief").alias("belief"))
+    best = scores.where((F.col("score") >= trust) & (F.col("n") >= least)).groupBy("pattern")
+    return best.agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score"))
 
 
 def _learned_patterns(scans: DataFrame) -> DataFrame:
     """The trusted patterns among the ``mentions`` of all texts."""
     each = scans.select(F.explode("mentions").alias("m")).select("m.*")
-    return trusted_patterns(each.select("pattern", "instance", "kind", "uses"))
+    return trusted_patterns(each.select("instance", "kind", "fits", F.inline("contexts")))
 
 
 def find_private_data(docs: DataFrame, text_column: str = "text", keep_text: bool = False) -> DataFrame:
@@ -176,8 +229,11 @@ def find_private_data(docs: DataFrame, text_column: str = "text", keep_text: boo
     found = (
         scans.select("key", F.explode("mentions").alias("m"))
         .where("m.kind is null")
-        .select("key", "m.pattern", "m.start", "m.end")
+        .select("key", "m.start", "m.end", "m.fits", F.inline("m.contexts"))
         .join(_learned_patterns(scans), "pattern")
+        .where(F.array_contains("fits", F.col("kind")))
+        .groupBy("key", "start", "end")
+        .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
     )
