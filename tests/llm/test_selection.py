@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -11,7 +12,7 @@ from tillflow.llm.chat import escape, format_conversations, read_conversations,
 from tillflow.llm.languages import fit_languages, identified
 from tillflow.llm.mixture import mix_sources, source_tree
 from tillflow.llm.private_data import find_private_data, mask_documents
-from tillflow.llm.quality import judge_documents
+from tillflow.llm.quality import judge_documents, within_bands
 
 STEMS = {"xx": ["bado", "rimu", "tolka", "serit", "monda"], "yy": ["ghwe", "kryz", "pfuch", "zwylt", "chrost"]}
 
@@ -49,6 +50,47 @@ def test_quality_counts_and_verdicts(documents, odd_texts):
     assert (found[21].n_dup_lines, found[21].n_repeat_words, found[20].n_repeat_words) == (2, 6, 120)
 
 
+def _drawn(seed: int, size: int | None = None) -> list[str]:
+    """60 to 600 words, or ``size``, some of which are more frequent than others."""
+    draw = random.Random(seed)
+    stems = [a + b for b in "er ing ed s ly ness ful able ish en al ic".split()
+             for a in "wat ston riv light hous gard wint summ frien paper morn even".split()]
+    weights = [1 / (i + 5) for i in range(len(stems))]
+    return draw.choices(stems, weights, k=size or int(60 * 10 ** draw.random()))
+
+
+GOOD = {i: " ".join(_drawn(i)) for i in range(100)}
+
+
+@pytest.mark.parametrize("n", [3, 50])
+def test_frequent_junk_is_rejected_like_rare_junk(documents, n):
+    junk = {1000 + i: "| ".join(_drawn(1000 + i, 100)) for i in range(n)}  # made-up tables
+    found = {r.doc_id: r for r in judge_documents(documents(GOOD | junk)).collect()}
+    assert not any(found[i].base_failed or found[i].kept for i in junk)
+    assert sum(found[i].kept for i in GOOD) >= 95
+
+
+def test_copies_of_one_text_do_not_change_what_is_usual(documents):
+    alone = sorted(judge_documents(documents(GOOD)).where("kept").collect(), key=lambda r: r.token_entropy + 0.1 * math.log(r.n_tokens))
+    copies = {1000 + i: GOOD[alone[len(alone) // 2].doc_id] for i in range(60)}
+    kept = {r.doc_id for r in judge_documents(documents(GOOD | copies)).where("kept").collect()}
+    assert kept == {r.doc_id for r in alone} | set(copies)
+
+
+def test_byte_shares_part_broken_from_good_texts_of_all_scripts(documents):
+    draw = random.Random(3)
+    good = {
+        1: "村里的人去市场，因为他们想买面包和牛奶。", 2: "마을 사람들은 빵과 우유를 사고 싶어서 시장에 갔습니다.",
+        3: "गाँव के लोग बाज़ार गए क्योंकि वे रोटी खरीदना चाहते थे।", 4: "ຊາວບ້ານໄປຕະຫຼາດເພາະພວກເຂົາຕ້ອງການຊື້ເຂົ້າຈີ່",
+    }
+    # Random characters, made up to look like texts in a wrong encoding.
+    broken = {10 + i: "".join(chr(draw.randrange(*span)) for _ in range(300))
+              for i, span in enumerate([(0x3400, 0x4DB0), (0xAC00, 0xD7A0)])}
+    judged = judge_documents(documents(good | broken), min_words=1)
+    fits = judged.select("doc_id", within_bands(F.col("script"), F.col("chars_per_token"), F.col("byte_share")).alias("fits"))
+    assert {r.doc_id for r in fits.where("fits").collect()} == set(good)
+
+
 def test_a_short_leaf_passes_its_budget_to_its_siblings(spark):
     rows = [(i, "w " * 10, lang, source) for lang, source, n in
             (("en", "web1", 400), ("en", "web2", 400), ("de", "web1", 20), (None, "book1", 400))

@@ -48,9 +48,10 @@ BANDS: dict[str, Band] = {
     "cyrillic": Band(0.5, 8.0, 0.50),
     "hebrew": Band(0.4, 6.0, 0.80),
     "arabic": Band(0.4, 6.0, 0.80),
-    "indic": Band(0.2, 6.0, 1.00),
-    "cjk": Band(0.2, 4.0, 1.00),
-    "hangul": Band(0.2, 4.0, 1.00),
+    "indic": Band(0.2, 6.0, 0.80),
+    "rare indic": Band(0.2, 6.0, 1.00),  # the vocabulary has next to no tokens for these, so good text is all bytes
+    "cjk": Band(0.2, 4.0, 0.55),
+    "hangul": Band(0.2, 4.0, 0.40),
     "none": Band(1.0, 8.0, 0.15),
 }
 
@@ -65,6 +66,8 @@ _SCRIPT_BYTES = {
     "cjk": [*range(0xE3, 0xEA)],
     "hangul": [*range(0xEA, 0xEE)],
 }
+# The second byte after 0xE0 in Gujarati, Odia, Lao and Tibetan.
+_RARE_INDIC = [0xAA, 0xAB, 0xAC, 0xAD, *range(0xBA, 0xC0)]
 
 _SYMBOLS = list(b"#*$%&|<>")
 _LONGEST = 1 << 14  # characters that go to the tokenizer at a time
@@ -116,6 +119,9 @@ def _script(text: np.ndarray) -> str:
     counts = np.bincount(text, minlength=256)
     sizes = {name: int(counts[first].sum()) for name, first in _SCRIPT_BYTES.items()}
     best = max(sizes, key=sizes.__getitem__)
+    if best == "indic" and sizes[best]:
+        second = text[1:][text[:-1] == 0xE0]
+        return "rare indic" if 2 * np.isin(second, _RARE_INDIC).sum() > len(second) else best
     return best if sizes[best] else "none"
 
 
@@ -179,24 +185,30 @@ def within_bands(script, chars_per_token, byte_share, bands: Mapping[str, Band]
     return inside
 
 
-def least_entropies(measured: DataFrame, quartiles: float) -> DataFrame:
+def least_entropies(measured: DataFrame, quartiles: float, rounds: int = 3) -> DataFrame:
     """Per ``language``, the lowest usual token entropy of a text of n tokens: ``slope * ln(n) + floor``.
 
-    A line is fitted through all texts.  The floor lies below the median text by ``quartiles`` times the distance
-    from the median to the lower quartile, and by 0.02 at least."""
+    Copies of a text, which share a ``digest``, count once.  The floor lies below the median text by ``quartiles`` times
+    the distance from the median to the upper quartile, and by 0.02 at least: junk has too little entropy, so it widens
+    the lower half only.  A line is fitted through all texts first.  Each further round fits it through those above the
+    last median and takes the quartiles without those below the last floor, so that much junk moves neither."""
     length = F.log("n_tokens")
-    line = stored(
-        measured.groupBy("language").agg(
-            F.coalesce(F.regr_slope("token_entropy", length), F.lit(0.0)).alias("slope")
-        )
-    )
     above = F.col("token_entropy") - F.col("slope") * length
-    spread = measured.join(line, "language").groupBy("language").agg(
-        F.first("slope").alias("slope"), F.percentile_approx(above, [0.25, 0.5]).alias("q")
-    )
-    low, middle = F.col("q")[0], F.col("q")[1]
-    floor = middle - F.greatest(quartiles * (middle - low), F.lit(0.02))
-    return spread.select("language", "slope", floor.alias("floor"))
+    first = [F.first(c).alias(c) for c in ("n_tokens", "token_entropy")]
+    texts = usual = upper = stored(measured.groupBy("language", "digest").agg(*first))
+    for _ in range(rounds):
+        slope = F.coalesce(F.regr_slope("token_entropy", length), F.lit(0.0)).alias("slope")
+        line = stored(upper.groupBy("language").agg(slope))
+        spread = usual.join(line, "language").groupBy("language").agg(
+            F.first("slope").alias("slope"), F.percentile_approx(above, [0.5, 0.75]).alias("q")
+        )
+        middle, high = F.col("q")[0], F.col("q")[1]
+        floor = middle - F.greatest(quartiles * (high - middle), F.lit(0.02))
+        floors = stored(spread.select("language", "slope", floor.alias("floor"), middle.alias("middle")))
+        placed = texts.join(floors, "language")
+        usual = placed.where(above >= F.col("floor")).select(texts.columns)
+        upper = placed.where(above >= F.col("middle")).select(texts.columns)
+    return floors.drop("middle")
 
 
 def judge_documents(
@@ -224,13 +236,14 @@ def judge_documents(
         docs.select(
             F.col(id_column).alias("id"),
             F.col(language_column).alias("language"),
+            F.xxhash64(text_column).alias("digest"),
             measures(F.col(text_column), Path(path).read_bytes()).alias("m"),
         )
-        .select("id", "language", "m.*")
+        .select("id", "language", "digest", "m.*")
         .withColumn("language", F.coalesce("language", "script"))
         .withColumn("base_failed", failed)
     )
-    floors = stored(least_entropies(measured.where(~F.col("base_failed")), quartiles))
+    floors = least_entropies(measured.where(~F.col("base_failed")), quartiles)
     usual = F.col("token_entropy") >= F.col("slope") * F.log("n_tokens") + F.col("floor")
     fits = within_bands(F.col("script"), F.col("chars_per_token"), F.col("byte_share"), bands)
     return measured.join(floors, "language", "left").select(
