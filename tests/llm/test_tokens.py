@@ -32,6 +32,13 @@ def test_ids_and_decoded_text_equal_the_library(documents, odd_texts):
         assert row.from_ids == row.decoded, row.doc_id
 
 
+def test_other_kinds_of_space_do_not_mix_up_remembered_parts(documents):
+    texts = {1: "a \u00a0 x\u00a0y", 2: "b \u00a0 c", 3: "x\u00a0y \u3000 d"}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for row in encode_documents(documents(texts).coalesce(1)).collect():  # one worker, in this order
+        assert list(row.ids) == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, row.doc_id
+
+
 def _greedy(word: bytes, vocabulary: set[bytes], longest: int) -> int:
     pieces = at = 0
     while at < len(word):

@@ -26,6 +26,7 @@ from tillflow.llm.words import lists
 from tillflow.sources.tables import read_table
 
 _KEPT = 500_000  # parts of texts that a worker remembers; the memory is emptied when it holds more
+_SPACE = re.compile(r"\s")
 
 
 class _Fragments:
@@ -102,13 +103,18 @@ class _Codec:
         self.ends.append(len(self.ids))
 
     def _learn(self, parts: list[str]) -> None:
-        """Encodes ``parts``, all at once unless one of them holds a special token or another kind of space."""
-        joined = " ".join(parts)
-        if self.split.search(joined):
-            for part in parts:
-                self._remember(part, self._with_special(part))
+        """Encodes ``parts``: those with a special token or another kind of space one by one, the rest all at once.
+
+        Normalization turns other spaces into plain ones, which would move the borders between joined parts."""
+        alone = [part for part in parts if self.split.search(part) or _SPACE.search(part)]
+        for part in alone:
+            self._remember(part, self._with_special(part))
+        if alone:
+            apart = set(alone)
+            parts = [part for part in parts if part not in apart]
+        if not parts:
             return
-        clean = self.rules.normalizer.normalize_str(joined)
+        clean = self.rules.normalizer.normalize_str(" ".join(parts))
         ends = list(accumulate(len(part) + 1 for part in clean.split(" ")))
         if len(ends) != len(parts):
             for part in parts:
