@@ -4,9 +4,9 @@ Runs of k words are the edges of a de Bruijn graph.  Only edges that may repeat
 built: each run has one shorter run inside it that stands for it, the same one
 wherever the run occurs, and runs are looked at only if that one occurs in several
 documents.  Every repeated edge gets the coordinates of its earliest occurrence.
-Edges that follow each other both in a document and in that earliest source form an
-unbranched path and are compacted into one span, so a copied passage is one row,
-however long it is.
+Edges that follow each other both in a document and in that earliest source are
+compacted into one span, also where other documents branch off, so a copied passage
+is one row, however long it is.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def remove_repeats(
     )
     sources = edges.groupBy("edge").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("high"))
     sources = sources.where("source.id != high").select("edge", "source")
-    # Along an unbranched path, place and source place grow together.
+    # Along a copied passage, place and source place grow together.
     spans = (
         edges.join(sources, "edge")
         .where("source.id < id")
