@@ -201,6 +201,21 @@ def test_sorted_csv_export_reads_back_in_order(spark, scratch_dir):
     assert header == ",".join(schemas.EXCEPTION_COLUMNS)
 
 
+def test_sorted_csv_export_sorts_in_many_tasks(spark, scratch_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so few rows would go to one task
+    spark.sparkContext.setJobGroup("sorted export", "")
+    try:
+        path = write_sorted_csv(spark.range(5000).selectExpr("5000 - id AS id"), ["id"], scratch_dir, "x.csv")
+    finally:
+        spark.conf.unset(setting)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert open(path, encoding="utf-8").read().split("\n") == ["id", *map(str, range(1, 5001)), ""]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("sorted export") for s in tracker.getJobInfo(job).stageIds]
+    assert tracker.getStageInfo(max(stages)).numTasks > 1
+
+
 def test_clustered_layout_round_trips_and_prunes_months(spark, sf_small, scratch_dir):
     fact = jobs.build_fact(spark, sf_small)
     clustered = write_clustered_fact(fact, Warehouse(spark, scratch_dir))
