@@ -43,7 +43,18 @@ def same(actual, expected) -> bool:
     return normalize(actual) == normalize(expected)
 
 
-def duckdb_rows(folder: str, sql: str, tables=("product_catalog", "store_expenses", "pos_sales_raw", "pos_export_lines")):
+TABLES = (
+    "product_catalog",
+    "store_expenses",
+    "pos_sales_raw",
+    "pos_export_lines",
+    "pos_basket_lines",
+    "product_cost_history",
+    "product_catalog_next",
+)
+
+
+def duckdb_rows(folder: str, sql: str, tables=TABLES):
     import duckdb
 
     con = duckdb.connect()

@@ -68,7 +68,7 @@ def test_header_only_and_empty_files_give_nothing(spark):
     lines = _lines(spark, {"empty.csv": [HEADER], "blank.csv": [HEADER, ""]})
     assert export_files.load_pos_export_files(lines).count() == 0
     assert export_files.pos_type_violations(lines).count() == 0
-    assert export_files.rejected_files(lines).count() == 0
+    assert export_files.rejected_files(export_files.parse_lines(lines)).count() == 0
 
 
 def test_loaded_rows_are_one_per_data_line_of_clean_files(spark, sf_small):

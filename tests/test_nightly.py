@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow import jobs, schemas
 from tillflow.operators import incremental, quality, sales
+from tillflow.operators.constraints import ConstraintViolation
 from tillflow.plans import nightly
 from tillflow.plans.layout import CLUSTERED_EXPENSES, store_date_range, write_clustered_fact
 from tillflow.runs import Run
@@ -183,6 +184,27 @@ def test_snapshot_with_a_failing_batch_writes_nothing(spark, inputs, scratch_dir
         nightly.run_snapshot(broken, warehouse, f"{scratch_dir}/out")
     assert nightly.current_fact(warehouse, nightly.SNAPSHOT_FACT).count() == 0
     assert not warehouse.exists(nightly.EXCEPTION_LOG)
+    assert not warehouse.exists(nightly.DIM_PRODUCT) and not warehouse.exists(CLUSTERED_EXPENSES)
+
+
+def test_a_master_that_drops_a_sold_product_fails_before_any_write(spark, inputs, scratch_dir):
+    warehouse = Warehouse(spark, f"{scratch_dir}/wh")
+    nightly.run_incremental(inputs, warehouse, f"{scratch_dir}/out")
+    assert warehouse.read(nightly.CONTROL_TOTALS).first().balanced
+    shorter = nightly.Inputs(inputs.catalog.where("product_id <> 'P1'"), inputs.expenses, inputs.pos)
+    with pytest.raises(ConstraintViolation, match="kept sales"):
+        nightly.run_incremental(shorter, warehouse, f"{scratch_dir}/out")
+    assert warehouse.read(nightly.DIM_PRODUCT).count() == 2
+
+
+def test_reports_that_do_not_add_up_stop_the_run(spark, inputs, scratch_dir):
+    warehouse = Warehouse(spark, f"{scratch_dir}/wh")
+    dim = tables.load_product_catalog(inputs.catalog)
+    fact = warehouse.replace(sales.merge_in_load_order(inputs.pos, dim), nightly.FACT)
+    written = nightly.refresh_reports(warehouse, fact, dim, inputs.expenses, Run())
+    written[nightly.MONTHLY] = written[nightly.MONTHLY].limit(1)
+    with pytest.raises(nightly.TotalsDiffer):
+        nightly.check_control_totals(warehouse, fact, written)
 
 
 def test_sorted_csv_export_reads_back_in_order(spark, scratch_dir):

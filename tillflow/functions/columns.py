@@ -77,16 +77,3 @@ def file_date(export_file: str | Column) -> Column:
     """The date in an export file name ``pos_YYYY-MM-DD.csv`` (or
     ``pos_<store>_YYYY-MM-DD.csv``)."""
     return F.to_date(F.regexp_extract(col(export_file), r"(\d{4}-\d{2}-\d{2})\.csv$", 1), "yyyy-MM-dd")
-
-
-def uuid_like(*parts: Column) -> Column:
-    """Deterministic UUID-formatted id derived from the given values."""
-    h = F.sha2(F.concat_ws("\u0001", *parts), 256)
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
-    )

@@ -2,7 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding the input tables
 (``product_catalog``, ``store_expenses``, ``pos_sales_raw``,
-``pos_export_lines`` as Parquet) and returns a lazy DataFrame; nothing is
+``pos_export_lines``, ``pos_basket_lines``, ``product_cost_history`` and
+``product_catalog_next`` as Parquet) and returns a lazy DataFrame; nothing is
 collected.  Jobs that publish a report stamp it with ``replay_run()`` so a
 recomputation over equal inputs returns identical rows; the nightly
 pipeline (``plans.nightly``) stamps a fresh run instead.
@@ -17,8 +18,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
-from tillflow.operators import estimates, forecast, incremental, models, quality, reports, sales
-from tillflow.plans import nightly
+from tillflow.operators import (
+    baskets,
+    costs,
+    estimates,
+    expense_mix,
+    forecast,
+    incremental,
+    models,
+    quality,
+    reports,
+    sales,
+    versions,
+)
+from tillflow.plans import corrections, nightly, raw_files
 from tillflow.plans.fact_store import MonthlyFact
 from tillflow.plans.layout import store_date_range, write_clustered_expenses, write_clustered_fact
 from tillflow.runs import replay_run
@@ -68,8 +81,9 @@ def load_pos_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Stores the rows of all sound export files, and a report of the rejected ones beside them."""
     warehouse = _warehouse(spark)
     lines = tables.read_table(spark, root, tables.POS_EXPORT_LINES)
-    warehouse.replace(export_files.rejected_files(lines), "rejected_export_files")
-    return warehouse.replace(export_files.load_pos_export_files(lines), "pos_staging")
+    parsed = warehouse.replace(export_files.parse_lines(lines), raw_files.PARSED_LINES)
+    rejected = warehouse.replace(export_files.rejected_files(parsed), "rejected_export_files")
+    return warehouse.replace(export_files.sound_rows(parsed, rejected), raw_files.STAGING)
 
 
 def pos_type_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -104,6 +118,12 @@ def incremental_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
+def build_basket_fact(spark: SparkSession, root: str) -> DataFrame:
+    """One sales fact row per basket line, written as a table."""
+    lines = tables.read_table(spark, root, tables.POS_BASKET_LINES)
+    return _warehouse(spark).replace(sales.build_basket_fact(lines, _catalog(spark, root)), nightly.BASKET_FACT)
+
+
 def store_sales_date_range_lookup(spark: SparkSession, root: str) -> DataFrame:
     clustered = clustered_fact_layout(spark, root)
     return store_date_range(clustered, "S000001", date(2024, 3, 1), date(2024, 3, 31)).select(*schemas.FACT_COLUMNS)
@@ -439,3 +459,50 @@ def shrink_ratio_by_store_month(spark: SparkSession, root: str) -> DataFrame:
 
 def voided_ring_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.voided_rings(_raw(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(build_basket_fact(spark, root))
+
+
+def basket_value_by_register_hour(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.basket_value_by_register_hour(build_basket_fact(spark, root))
+
+
+def cogs_at_sale_date_cost(spark: SparkSession, root: str) -> DataFrame:
+    history = tables.read_table(spark, root, tables.COST_HISTORY)
+    return costs.cogs_at_sale_date_cost(_fact(spark, root), _catalog(spark, root), history)
+
+
+def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return versions.month_close_restatements(_raw(spark, root))
+
+
+def store_expense_mix_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return expense_mix.expense_mix_outliers(_expenses(spark, root))
+
+
+# -- corrections and raw files ------------------------------------------------------------
+
+def raw_files_nightly_run(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_folder(spark, "nightly")
+    return raw_files.run_raw_files(
+        tables.read_table(spark, root, tables.POS_EXPORT_LINES),
+        tables.read_table(spark, root, tables.PRODUCT_CATALOG),
+        _expenses(spark, root),
+        Warehouse(spark, f"{folder}/warehouse"),
+        f"{folder}/exports",
+    )
+
+
+def withdraw_export_file(spark: SparkSession, root: str, export_file: str = "pos_2025-03-15.csv") -> DataFrame:
+    """Take back one export file that was loaded by mistake."""
+    return corrections.withdraw_file(nightly.Inputs.from_folder(spark, root), export_file, _warehouse(spark))
+
+
+def catalog_reload_check(spark: SparkSession, root: str) -> DataFrame:
+    """Offer the next product master to a warehouse that holds the stored one and all sales."""
+    warehouse = _warehouse(spark)
+    dim = warehouse.replace(_catalog(spark, root), nightly.DIM_PRODUCT)
+    fact = warehouse.replace(sales.build_fact(_raw(spark, root), dim), nightly.FACT)
+    return corrections.reload_catalog(tables.read_table(spark, root, tables.PRODUCT_CATALOG_NEXT), fact, warehouse)

@@ -26,24 +26,8 @@ def any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def null_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a null in any of ``cols``."""
-    return df.where(any_null(cols))
-
-
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row, with their row count."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
-
-
-def range_violations(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows for which ``condition`` is false (a null result passes, as a
-    CHECK constraint does)."""
-    return df.where(~condition)
-
-
 def reference_violations(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null ``key`` is missing from ``parent``."""
+    """Child rows whose non-null ``key`` is missing from ``parent``; a null key refers to nothing and is allowed."""
     return child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
 
 

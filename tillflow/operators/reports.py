@@ -14,8 +14,6 @@ reconciles the difference).
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
@@ -366,17 +364,6 @@ def product_revenue_yoy(fact: DataFrame) -> DataFrame:
     )
 
 
-def store_sales_date_range(fact: DataFrame, store_id: str, first: date, last: date) -> DataFrame:
-    """One store's fact rows with a sale date in ``[first, last]``.  On the
-    month-partitioned fact layout the date filter prunes partitions and the
-    store filter skips row groups."""
-    return fact.where(
-        (F.col("store_id") == F.lit(store_id))
-        & (F.col("sale_date") >= F.lit(first))
-        & (F.col("sale_date") <= F.lit(last))
-    )
-
-
 def shrink_ratio_by_store_month(fact: DataFrame, expenses: DataFrame) -> DataFrame:
     """Booked shrink (stock loss) per store and month against matched
     revenue; store-months with shrink but no matched sales keep a null

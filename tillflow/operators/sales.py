@@ -33,6 +33,7 @@ from tillflow.functions.columns import checked_cast, money_product, normalize_sk
 from tillflow.operators.joins import resolve_products
 
 REQUIRED = ["store_id", "sku_norm", "sale_ts", "quantity", "unit_price"]
+LINE_KEY = ("transaction_id", "line_no")
 
 
 def latest_first() -> list[Column]:
@@ -63,11 +64,11 @@ def keep_latest(cleaned: DataFrame, within: Sequence[str] = ("transaction_id",),
     return cleaned.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def price_lines(kept: DataFrame) -> DataFrame:
-    """Fact columns of deduplicated rows, with required values and the
-    revenue range enforced (the job fails on a violation)."""
+def price_lines(kept: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """Fact columns of deduplicated rows, the ``keys`` first, with required
+    values and the revenue range enforced (the job fails on a violation)."""
     return kept.select(
-        "transaction_id",
+        *keys,
         require_not_null("store_id", "store_id").alias("store_id"),
         "product_id",
         require_not_null("sku_norm", "sku").alias("sku_norm"),
@@ -85,6 +86,16 @@ def build_fact(staging: DataFrame, dim_product: DataFrame) -> DataFrame:
     return price_lines(resolve_products(kept, dim_product))
 
 
+def build_basket_fact(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """One fact row per basket line.
+
+    The rules are those of ``build_fact`` with ``(transaction_id, line_no)``
+    as the key, so a product rung on two lines of a basket keeps both.
+    Lines without a transaction id or line number are dropped."""
+    kept = keep_latest(clean_sales(lines.where(F.col("line_no").isNotNull())), within=LINE_KEY)
+    return price_lines(resolve_products(kept, dim_product), LINE_KEY)
+
+
 def fact_required_null_rows(staging: DataFrame) -> DataFrame:
     """Deduplicated rows that would fail the fact build because a required
     column is null, with their raw values.  Empty means the build can run."""

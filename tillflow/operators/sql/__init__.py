@@ -1,21 +1,21 @@
 """Reference SQL for the jobs, written for DuckDB over the same input tables
-(registered as views named ``product_catalog``, ``store_expenses`` and
-``pos_sales_raw``).  Tests run each statement and compare its rows with the
+(registered as views under their names).  Tests run each statement and compare its rows with the
 Spark job's.
 
 Statements that need the product dimension or the sales fact refer to the
 views ``dim`` and ``fact`` (one batch of all POS rows) or ``ifact`` (export
 files upserted in load order); ``reference_sql`` prefixes every statement
 with the shared definitions in ``sales_fact.sql`` and
-``incremental_fact.sql``, and the strictly parsed export lines
-(``export_typed``) of ``export_lines.sql``.
+``incremental_fact.sql``, the strictly parsed export lines
+(``export_typed``) of ``export_lines.sql`` and the basket lines (``bfact``)
+of ``basket_fact.sql``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ["sales_fact", "incremental_fact", "export_lines"]
+SHARED = ["sales_fact", "incremental_fact", "export_lines", "basket_fact"]
 
 # Jobs whose rows are, by definition, those of another job: an export
 # returns the rows it writes, and a restarted load ends with the fact of an

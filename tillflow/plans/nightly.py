@@ -8,8 +8,11 @@ Two modes share one warehouse (a folder of versioned Parquet tables, see
   applied, in load order, each validated under its own run id.
 
 Every input is checked before anything is written: the product master and
-the expense ledger must pass their load rules, and the batch must build (no
-null required column after deduplication, no revenue overflow).  Replaced
+the expense ledger must pass their load rules, the master must still hold
+every product that kept sales refer to, and in snapshot mode the batch must
+build (no null required column after deduplication, no revenue overflow).
+Before anything is exported, the revenue of the fact must equal that of the
+daily and monthly tables.  Replaced
 tables become visible only when their new version is committed, so a run
 that stops part-way leaves the previous versions in place.
 
@@ -33,6 +36,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillflow import schemas
 from tillflow.operators import forecast, incremental, quality, reports, sales
+from tillflow.operators.constraints import raise_if_any, reference_violations
 from tillflow.operators.joins import bounded_broadcast
 from tillflow.plans.fact_store import MonthlyFact
 from tillflow.plans.layout import write_clustered_expenses
@@ -43,11 +47,13 @@ from tillflow.sources import csv_files, tables
 
 FACT = "fact_sales"
 SNAPSHOT_FACT = "snapshot_fact_sales"  # apart, as a snapshot holds one export file only
+BASKET_FACT = "basket_fact_sales"  # one row per basket line
 DIM_PRODUCT = "dim_product"
 EXCEPTION_LOG = "exception_log"
 DAILY = "daily_sales_summary"
 MONTHLY = "monthly_profitability"
 FORECAST = "demand_forecast_7d_ma"
+CONTROL_TOTALS = "control_totals"
 RUNS = "runs"
 
 RUN_RECORD = StructType(
@@ -76,6 +82,10 @@ class BatchFailed(RuntimeError):
     """An export file whose batch cannot be built; the load stops before it."""
 
 
+class TotalsDiffer(RuntimeError):
+    """The reports do not add up to the revenue of the fact; nothing was exported."""
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The raw inputs of a run, as read from their sources."""
@@ -126,11 +136,21 @@ def applied_files(warehouse: Warehouse, mode: str = "incremental") -> DataFrame:
 
 # -- shared steps ---------------------------------------------------------------
 
-def load_reference_tables(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The product dimension and the expense ledger, both checked in full and stored."""
-    dim = warehouse.replace(tables.load_product_catalog(inputs.catalog), DIM_PRODUCT)
-    expenses = write_clustered_expenses(tables.load_store_expenses(inputs.expenses), warehouse)
-    return dim, expenses.select(*inputs.expenses.columns)
+def check_reference_tables(inputs: Inputs, warehouse: Warehouse, fact_name: str = FACT) -> tuple[DataFrame, DataFrame]:
+    """The product dimension and the expense ledger, checked in full and not yet stored.
+
+    A master without a product that the kept fact ``fact_name`` refers to fails too: reports would lose its sales."""
+    dim = tables.load_product_catalog(inputs.catalog)
+    expenses = tables.load_store_expenses(inputs.expenses)
+    sold = current_fact(warehouse, fact_name).select("product_id").distinct()
+    raise_if_any(reference_violations(sold, dim, "product_id"), "product master lacks products with kept sales: it")
+    return dim, expenses
+
+
+def store_reference_tables(dim: DataFrame, expenses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Replace the stored product dimension and expense ledger and return them as written."""
+    ledger = write_clustered_expenses(expenses, warehouse)
+    return warehouse.replace(dim, DIM_PRODUCT), ledger.select(*expenses.columns)
 
 
 def _raise_on_failing(batch: DataFrame, what: str) -> None:
@@ -149,6 +169,15 @@ def refresh_reports(warehouse: Warehouse, fact: DataFrame, dim: DataFrame, expen
     }
 
 
+def check_control_totals(warehouse: Warehouse, fact: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    """Store the control totals of ``fact`` and its reports; fails if they do not balance."""
+    totals = warehouse.replace(quality.control_totals(fact, written[DAILY], written[MONTHLY]), CONTROL_TOTALS)
+    row = totals.first()
+    if not row.balanced:
+        raise TotalsDiffer(f"fact and reports differ in revenue: {row.asDict()}")
+    return totals
+
+
 def export_all(warehouse: Warehouse, written: dict[str, DataFrame], export_dir: str, batch_name: str) -> list[str]:
     """The whole exception log, monthly profitability and the forecast as
     sorted CSV files in ``export_dir`` (one folder per run)."""
@@ -166,10 +195,12 @@ def run_snapshot(inputs: Inputs, warehouse: Warehouse, export_root: str, run: Ru
     """Rebuild everything from the newest export file; returns the run's
     one-row validation summary."""
     run = run or Run()
-    dim, expenses = load_reference_tables(inputs, warehouse)
+    dim = tables.load_product_catalog(inputs.catalog)
+    expenses = tables.load_store_expenses(inputs.expenses)
     batch_name = tables.latest_export_name(inputs.pos)
     batch = tables.pos_rows(inputs.pos).where(F.col("export_file") == F.lit(batch_name))
     _raise_on_failing(batch, "snapshot")
+    dim, expenses = store_reference_tables(dim, expenses, warehouse)
 
     store = MonthlyFact(warehouse, SNAPSHOT_FACT)
     store.rebuild(sales.build_fact(batch, dim))
@@ -177,6 +208,7 @@ def run_snapshot(inputs: Inputs, warehouse: Warehouse, export_root: str, run: Ru
     findings = quality.validation_findings(batch, fact, run)
     warehouse.append(findings, EXCEPTION_LOG)
     written = refresh_reports(warehouse, fact, dim, expenses, run)
+    check_control_totals(warehouse, fact, written)
     _record_runs(warehouse, "snapshot", [(run, batch_name)])
     export_all(warehouse, written, f"{export_root.rstrip('/')}/{run.run_id}", batch_name)
     return quality.validation_summary(exception_log(warehouse), run)
@@ -239,26 +271,40 @@ def incremental_summary(warehouse: Warehouse) -> DataFrame:
     return incremental.per_file_summary(log, recorded)
 
 
-def run_incremental(
+def load_and_report(
     inputs: Inputs,
+    dim: DataFrame,
+    expenses: DataFrame,
     warehouse: Warehouse,
     export_root: str,
+    run: Run,
     files_per_step: int | None = None,
     stop_hook: StopHook | None = None,
-    run: Run | None = None,
-) -> DataFrame:
-    """Apply pending export files, then rebuild reports and forecast once
-    from the final fact and export them; returns one row per applied file.
-    A failing file stops the run after the files before it are applied."""
-    run = run or Run()
-    dim, expenses = load_reference_tables(inputs, warehouse)
+) -> None:
+    """Store the checked reference tables, apply pending export files, then rebuild reports and forecast once from
+    the final fact and export them.  A failing file stops the run after the files before it are applied."""
+    dim, expenses = store_reference_tables(dim, expenses, warehouse)
     files, failed = apply_pending(inputs, dim, warehouse, files_per_step, stop_hook)
     if failed is not None:
         raise BatchFailed(f"incremental: export {files[failed].name} cannot be built; earlier files are applied")
     fact = MonthlyFact(warehouse, FACT).read()
     written = refresh_reports(warehouse, fact, dim, expenses, run)
+    check_control_totals(warehouse, fact, written)
     last = files[-1].name if files else "incremental"
     export_all(warehouse, written, f"{export_root.rstrip('/')}/{run.run_id}", last)
+
+
+def run_incremental(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    export_root: str,
+    files_per_step: int | None = None,
+    stop_hook: StopHook | None = None,
+    run: Run | None = None,
+) -> DataFrame:
+    """Apply every export file not yet applied and refresh the reports; returns one row per applied file."""
+    dim, expenses = check_reference_tables(inputs, warehouse)
+    load_and_report(inputs, dim, expenses, warehouse, export_root, run or Run(), files_per_step, stop_hook)
     return incremental_summary(warehouse)
 
 

@@ -23,6 +23,7 @@ PRICE = DecimalType(10, 2)
 LINE_MONEY = DecimalType(12, 2)
 MONTH_MONEY = DecimalType(14, 2)
 SUM_MONEY = DecimalType(22, 2)
+MONEY_CHANGE = DecimalType(23, 2)
 TOTAL_MONEY = DecimalType(38, 2)
 AVG_QTY = DecimalType(12, 3)
 

@@ -42,7 +42,7 @@ FIELDS = ["transaction_id", "store_id", "sku", "sale_ts", "quantity", "unit_pric
 def _field_value(i: int) -> Column:
     """Field ``i`` of a well-formed line: null when bare and empty, the inner
     text with doubled quotes undone when quoted, else the text as is."""
-    raw = F.regexp_extract(F.col("line"), _LINE, i)
+    raw = F.get("_fields", F.lit(i))
     quoted = raw.startswith('"')
     inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
     return F.when(raw == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(raw)
@@ -52,13 +52,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line (not the header, not empty) with its typed fields and
     a ``malformed`` flag; a malformed line's typed fields are null."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    shaped = data.withColumn("_shape_ok", F.col("line").rlike(_LINE))
+    # each field is matched with the comma before it, so one pass splits the line
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit("," + _FIELD), F.lit(1))
+    shaped = data.withColumn("_shape_ok", F.col("line").rlike(_LINE)).withColumn("_fields", F.when(F.col("_shape_ok"), fields))
     texts = shaped.select(
         "export_file",
         "line_no",
         "line",
         "_shape_ok",
-        *[F.when(F.col("_shape_ok"), _field_value(i + 1)).alias(f"_{name}") for i, name in enumerate(FIELDS)],
+        *[_field_value(i).alias(f"_{name}") for i, name in enumerate(FIELDS)],
     )
     qty_text, price_text, ts_text = F.col("_quantity"), F.col("_unit_price"), F.col("_sale_ts")
     quantity = F.trim(qty_text).try_cast("int")
@@ -89,25 +91,28 @@ def pos_type_violations(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("malformed").select("export_file", "line_no", "line")
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """One row per export file holding a malformed line: how many, and the
-    first one.  Map-side partial aggregation keeps the shuffle to one row
-    per file and task."""
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """One row per export file of ``parse_lines`` holding a malformed line:
+    how many, and the first one.  Map-side partial aggregation keeps the
+    shuffle to one row per file and task."""
     return (
-        parse_lines(lines)
-        .where("malformed")
+        parsed.where("malformed")
         .groupBy("export_file")
         .agg(F.count("*").alias("malformed_lines"), F.min("line_no").alias("first_malformed_line"))
     )
 
 
-def load_pos_export_files(lines: DataFrame) -> DataFrame:
-    """Typed staging rows of every export file without a malformed line, one
+def sound_rows(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Typed staging rows of the parsed files that are not ``rejected``, one
     row per data line, keyed by file and line number."""
-    parsed = parse_lines(lines)
-    bad = parsed.where("malformed").select("export_file").distinct()
-    return parsed.join(bad, "export_file", "left_anti").select(
+    return parsed.join(rejected, "export_file", "left_anti").select(
         "export_file",
         "line_no",
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.POS_STAGING.fields],
     )
+
+
+def load_pos_export_files(lines: DataFrame) -> DataFrame:
+    """Typed staging rows of every export file without a malformed line."""
+    parsed = parse_lines(lines)
+    return sound_rows(parsed, rejected_files(parsed))

@@ -24,6 +24,9 @@ PRODUCT_CATALOG = "product_catalog"
 STORE_EXPENSES = "store_expenses"
 POS_SALES_RAW = "pos_sales_raw"
 POS_EXPORT_LINES = "pos_export_lines"
+POS_BASKET_LINES = "pos_basket_lines"
+COST_HISTORY = "product_cost_history"
+PRODUCT_CATALOG_NEXT = "product_catalog_next"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,11 +66,6 @@ def pos_rows(raw: DataFrame) -> DataFrame:
     return _project(raw, schemas.POS_RAW)
 
 
-def staging_rows(raw: DataFrame) -> DataFrame:
-    """The six typed staging columns of a POS batch."""
-    return _project(raw, schemas.POS_STAGING)
-
-
 def export_files(raw: DataFrame) -> DataFrame:
     """One row per export file with its export time and load position:
     files apply in ascending ``exported_at``, then file name.  The list is
