@@ -48,17 +48,19 @@ def test_near_duplicates_are_those_of_all_pairs(documents, words, odd_texts):
     assert len({c for _, c in found.values()}) > 8
 
 
-@pytest.mark.parametrize("crowd", [0, 64])
-def test_near_duplicates_in_a_crowd_of_edited_copies(documents, words, monkeypatch, crowd):
+@pytest.mark.parametrize(("crowd", "size", "percent"), [(0, 5, 80), (0, 4, 85), (64, 4, 85)])
+def test_near_duplicates_in_a_crowd_of_edited_copies(documents, words, monkeypatch, crowd, size, percent):
     monkeypatch.setattr(ngram_join, "CROWD", crowd)
+    monkeypatch.setattr(ngram_join, "TILE", 20)
+    monkeypatch.setattr(ngram_join, "_TILE_COLUMNS", 50)
     draw, base, texts = random.Random(3), words(160), {}
     for i in range(90):  # copies about as far apart as the threshold, some of them edited further from one another
         changed = list(texts[i - 1].split() if i % 6 == 5 else base)
         for at in draw.sample(range(160), 2 if i % 6 == 5 else i % 7):
             changed[at] = words(1)[0]
         texts[i] = " ".join(changed)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(documents(texts)).collect()}
-    expected = _components(texts, 5, 80)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(documents(texts), size, percent).collect()}
+    expected = _components(texts, size, percent)
     assert found == expected
     assert len({c for _, c in found.values()}) > 3
 

@@ -16,11 +16,11 @@ hash, and each document is described by one digest per block:
 Documents with equal sets count as one throughout.  Within a group of documents
 that share a block, each is first compared with a few of them only; documents
 that are in one component by then need no comparison, and only those left apart
-are compared with each other.  In a block of many documents, even these are compared
-only if they depart from the block's largest component in the same n-grams: two
-documents that are alike, but not like a third, share some of their differences from
-it.  So large groups of near copies cost little more than their size, and no link
-between components is missed.
+are compared with each other.  Where that leaves a crowd, its part of the matrix
+product is formed after all, in tiles: a task takes the columns in which two slices
+of the crowd depart from its largest component, adds up their overlaps and returns
+only links between components.  So large groups of near copies are never paired off,
+and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,9 @@ from tillflow.sources.tables import read_table
 
 PARITY_BITS = 2048
 PIVOT_TURNS = 3  # how often a document is compared with one other of its blocks before all that are left apart
-CROWD = 64  # documents of a block beyond which those left apart must share changes to be compared
+CROWD = 64  # documents of a block beyond which those left apart are compared in tiles
+TILE = 512  # documents on each side of a tile
+_TILE_COLUMNS = 4096  # columns multiplied at a time
 
 
 def shingles(text: np.ndarray, size: int) -> np.ndarray:
@@ -166,8 +169,10 @@ def _possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _columns(wanted: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The n-grams (``columns``) of each ``digest`` in ``wanted``."""
-    shown = wanted.distinct().join(sets.select("digest", "id"), "digest")
+    """The n-grams (``columns``) of each ``digest`` in ``wanted``.
+
+    The list of what is wanted is stored first: where it is short, Spark then broadcasts it and moves no text."""
+    shown = stored(wanted.distinct().join(sets.select("digest", "id"), "digest"))
     return stored(docs.join(shown, "id").select("digest", shingle_arrays(F.col("text"), size).alias("columns")))
 
 
@@ -217,8 +222,8 @@ def ngram_components(
     apart = _with_largest(_blocks_apart(blocks, components))
     crowd = apart.where(F.col("size") > CROWD).select(F.col("largest").alias("hub"), "digest", "component").distinct()
     changed = stored(_changes(crowd, sets, docs, size, percent))
-    pairs = _all_pairs(apart.where(F.col("size") <= CROWD)).union(_pairs_with_shared_changes(changed, percent))
-    found = _links(pairs.distinct(), sets, docs, size, percent)
+    found = _links(_all_pairs(apart.where(F.col("size") <= CROWD)), sets, docs, size, percent)
+    found = found.union(_links_in_tiles(changed, percent))
     with_hub = changed.where("like_hub and component != hub").select(F.col("digest").alias("a"), F.col("hub").alias("b"))
     components = connected_components(links.union(found).union(with_hub))
     return _with_components(rows, sets, components, id_column)
@@ -275,63 +280,83 @@ def _all_pairs(apart: DataFrame) -> DataFrame:
 def _changes(crowd: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The n-grams in which each document of ``crowd`` and its ``hub`` differ (``changes``).
 
-    A hub is the document that gives the largest component its name.  Changes are in an order that is the same for all
-    documents of a hub: first what the hub lacks, which few documents share, then what only the hub has.  ``like_hub``
-    tells whether the two are similar."""
+    A hub is the document that gives the largest component its name.  Documents similar to it (``like_hub``) are in its
+    component."""
     columns = _columns(crowd.select("digest").union(crowd.select("hub")), sets, docs, size)
     of_hub = columns.select(F.col("digest").alias("hub"), F.col("columns").alias("hub_columns"))
-    return (
-        crowd.where("digest != hub")
-        .join(columns, "digest")
-        .join(of_hub, "hub")
-        .select(
-            "hub",
-            "digest",
-            "component",
-            F.size("columns").alias("n"),
-            F.size("hub_columns").alias("n_hub"),
-            F.concat(
-                F.array_except("columns", "hub_columns"), F.array_except("hub_columns", "columns")
-            ).alias("changes"),
-        )
-        .withColumn("like_hub", F.size("changes") * (100 + percent) <= (F.col("n") + F.col("n_hub")) * (100 - percent))
-    )
-
-
-def _pairs_with_shared_changes(changed: DataFrame, percent: int) -> DataFrame:
-    """Documents of different components whose changes against their hub allow them to be similar.
-
-    Similar sets of a and b n-grams differ in at most (a + b) * (100 - percent) / (100 + percent).  If they have x and
-    y changes, they share at least half of what x + y exceeds that by.  This is above zero unless both are like the
-    hub, and then both are in its component.  So they meet in one of their first changes, and from the places of the
-    first common one follows how many they can share at most."""
-    n_changes, n, n_hub = F.size("changes"), F.col("n"), F.col("n_hub")
-    least_shared = F.floor((n_changes * (100 + percent) + (n_hub - n) * (100 - percent)) / (2 * (100 + percent)))
-    needed = F.when(F.col("like_hub"), n_changes - least_shared).otherwise(
-        F.least(n_changes, F.floor(n * (100 - percent) / percent) + 1)
-    )
-    first = changed.select(
-        "hub",
-        "digest",
-        "component",
-        "like_hub",
-        "n",
-        n_changes.alias("n_changes"),
-        F.posexplode(F.slice("changes", F.lit(1), needed.cast("int"))).alias("place", "change"),
-    )
-    a, b = first.alias("a"), first.alias("b")
-    can_share = F.least(F.expr("a.n_changes - a.place"), F.expr("b.n_changes - b.place"))
-    differing = F.expr("a.n_changes + b.n_changes") - 2 * can_share
-    return (
-        a.join(
-            b,
-            F.expr("a.hub = b.hub and a.change = b.change and a.digest < b.digest and a.component != b.component")
-            & F.expr("not (a.like_hub and b.like_hub)")
-            & (differing * (100 + percent) <= F.expr("a.n + b.n") * (100 - percent)),
-        )
-        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
-        .distinct()
+    changed = crowd.where("digest != hub").join(columns, "digest").join(of_hub, "hub")
+    changes = F.concat(F.array_except("columns", "hub_columns"), F.array_except("hub_columns", "columns"))
+    total = F.size("columns") + F.size("hub_columns")
+    like_hub = F.size("changes") * (100 + percent) <= F.col("total") * (100 - percent)
+    return changed.select(
+        "hub", "digest", "component", F.size("columns").alias("n"), total.alias("total"), changes.alias("changes")
+    ).withColumn("like_hub", like_hub)
+
+
+def _links_in_tiles(changed: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of each hub's crowd, found in the product of tiles.
+
+    Documents outside the hub's component (rows) meet all of the crowd (columns), so that component does not meet
+    itself.  Both are dealt into slices; every pair of slices is one task."""
+    component = F.when(F.col("like_hub"), F.col("hub")).otherwise(F.col("component"))
+    crowd = changed.select("hub", "digest", component.alias("component"), "n", "changes")
+    outside = F.col("component") != F.col("hub")
+    slices = crowd.groupBy("hub").agg(
+        F.ceil(F.count_if(outside) / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns")
     )
+    dealt = crowd.join(slices.where("rows > 0"), "hub")
+
+    def side(docs: DataFrame, own: str, other: str) -> DataFrame:
+        all_slices = F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)
+        return docs.select(
+            "hub", "digest", "component", "n", "changes",
+            F.pmod(F.xxhash64("digest"), F.col(own)).alias(f"{own}_slice"), F.explode(all_slices).alias(f"{other}_slice"),
+            F.lit(own == "rows").alias("is_row"),
+        )
+
+    def tile(both: pa.Table) -> pa.Table:
+        is_row = both["is_row"]
+        return pa.table(_tile_links(both.filter(is_row), both.filter(pc.invert(is_row)), percent), ["a", "b"])
+
+    tiles = side(dealt.where(outside), "rows", "columns").unionByName(side(dealt, "columns", "rows"))
+    return tiles.groupBy("hub", "rows_slice", "columns_slice").applyInArrow(tile, "a bigint, b bigint")
+
+
+def _tile_links(rows: pa.Table, columns: pa.Table, percent: int) -> list[pa.Array]:
+    """One link for each pair of components that a tile joins.
+
+    Sets that depart from a third one in x and y n-grams, c of them alike, differ from each other in x + y - 2c."""
+    if not len(rows) or not len(columns):
+        return [pa.array([], pa.int64())] * 2
+    sides = []
+    for table in (rows, columns):
+        changes = table["changes"].combine_chunks()
+        counts = np.diff(changes.offsets.to_numpy())
+        sides.append((np.repeat(np.arange(len(table)), counts), changes.flatten().to_numpy(), counts))
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    placed = []
+    for doc, change, _ in sides:
+        place = np.minimum(np.searchsorted(shared, change), max(len(shared) - 1, 0))
+        known = shared[place] == change if len(shared) else np.zeros(len(change), bool)
+        order = np.argsort(place[known], kind="stable")
+        placed.append((doc[known][order], place[known][order]))
+    for start in range(0, len(shared), _TILE_COLUMNS):
+        factors = []
+        for (doc, place), table in zip(placed, (rows, columns), strict=True):
+            low, high = np.searchsorted(place, [start, start + _TILE_COLUMNS])
+            factor = np.zeros((len(table), _TILE_COLUMNS), np.float32)
+            factor[doc[low:high], place[low:high] - start] = 1
+            factors.append(factor)
+        common += factors[0] @ factors[1].T
+    sizes = [table["n"].to_numpy().astype(np.float64) for table in (rows, columns)]
+    components = [table["component"].to_numpy() for table in (rows, columns)]
+    differing = sides[0][2][:, None] + sides[1][2][None] - 2.0 * common
+    alike = differing * (100 + percent) <= (sizes[0][:, None] + sizes[1][None]) * (100 - percent)
+    a, b = np.nonzero(alike & (components[0][:, None] != components[1][None]))
+    _, first = np.unique(np.stack([components[0][a], components[1][b]]), axis=1, return_index=True)
+    digests = [table["digest"].to_numpy() for table in (rows, columns)]
+    return [pa.array(digests[0][a[first]]), pa.array(digests[1][b[first]])]
 
 
 def _with_components(rows: DataFrame, sets: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
