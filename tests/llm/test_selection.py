@@ -168,3 +168,36 @@ def test_chat_windows_read_back_whole(spark):
         assert found[conv].n_turns == len(own)
         assert found[conv].turns == "".join(f"{role}\n{text}\n" for role, text in own)
         assert found[conv].learned == "".join(text for role, text in own if role == "assistant")
+
+
+def test_epochs_take_different_parts_and_meet_their_weights(spark):
+    rows = [(i, "word " * 10, f"web{i % 2}") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+
+    def taken(share, **options):
+        mixed = mix_sources(table, {"source": F.col("source")}, share=share, max_epochs=2, **options)
+        return mixed.select("row.doc_id", F.col("path")[0].alias("source"), "epoch").collect()
+
+    first = {r.doc_id for r in taken(0.4)}
+    again = taken(1.4)
+    second = {r.doc_id for r in again if r.epoch == 1}
+    assert {r.doc_id for r in again if r.epoch == 0} == {i for i, _, _ in rows}
+    assert abs(len(first) - 1600) < 5 and abs(len(second) - 1600) < 5
+    assert 0.3 < len(first & second) / len(first) < 0.5  # as many as by chance
+    assert {r.doc_id for r in taken(0.4)} == first != {r.doc_id for r in taken(0.4, seed=1)}
+    uneven = taken(0.4, weights={("web0",): 3.0, ("web1",): 1.0})
+    assert abs(sum(r.source == "web0" for r in uneven) - 1200) < 5 and abs(len(uneven) - 1600) < 5
+
+
+def test_chat_windows_keep_to_their_budget_in_all_scripts(spark):
+    # Made-up turns: Chinese, Thai, English, and letters without any space.
+    texts = ["数据处理很重要" * 12, "ข้อมูลสำคัญมาก" * 6, "some plain words here " * 20, "letters" * 40]
+    rows = [(c, t, ["user", "assistant"][t % 2], text) for c, text in enumerate(texts) for t in range(40)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    windows = format_conversations(table, budget=512, history=128).collect()
+    for conv_id, text in enumerate(texts):
+        mine = [w for w in windows if w.conv_id == conv_id]
+        tokens = len(text) if conv_id < 2 else len(text.split()) if conv_id == 2 else len(text) / 12
+        assert len(mine) > 1 and any(w.n_repeated for w in mine)
+        assert all(w.formatted.count("<|im_start|>") * tokens <= 512 for w in mine)
+        assert all(w.n_repeated * tokens <= 128 for w in mine)

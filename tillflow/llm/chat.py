@@ -33,9 +33,16 @@ def _unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("\\n"), F.lit("\n")), F.lit("\\-"), F.lit("\\"))
 
 
+# Scripts written without spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+_TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]{{1,12}}|[^\s\p{{L}}\p{{N}}]|[{_UNSPACED}]"
+
+
 def token_estimate(text: Column) -> Column:
-    """Words and punctuation marks of ``text``, and four tokens for the template."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]")) + 4
+    """Words and punctuation marks of ``text``, and four tokens for the template.
+
+    Words count once for every 12 letters, and characters of scripts without spaces one by one."""
+    return F.regexp_count(text, F.lit(_TOKEN)) + 4
 
 
 def _in_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:

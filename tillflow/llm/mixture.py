@@ -88,13 +88,22 @@ def mix_sources(
     """
     names = [f"level_{i}" for i in range(len(levels))]
     values = [F.coalesce(v.cast("string"), F.lit("(none)")).alias(n) for n, v in zip(names, levels.values(), strict=True)]
-    order = F.xxhash64(F.col(id_column), F.lit(seed))
     rows = docs.select(
-        F.struct("*").alias("row"), *values, word_tokens(F.col(text_column)).alias("tokens"), order.alias("order"),
-        F.shiftrightunsigned(order, 52).cast("int").alias("slice"),
-    )
-    slices = stored(rows.groupBy(*names, "slice").agg(F.sum("tokens").alias("tokens")))
-    leaves = stored(slices.groupBy(*names).agg(F.sum("tokens").alias("held")))
+        F.struct("*").alias("row"), *values, word_tokens(F.col(text_column)).alias("tokens"), F.col(id_column).alias("id")
+    )
+
+    def order(epoch: Column) -> Column:
+        """Each epoch has an order of its own, so that the part taken of it is not that of another one."""
+        return F.xxhash64("id", F.lit(seed), epoch.cast("int"))
+
+    def slice_of(epoch: Column) -> Column:
+        return F.shiftrightunsigned(order(epoch), 52).cast("int")
+
+    in_epochs = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"))
+    slices = stored(
+        in_epochs.groupBy(*names, "epoch", slice_of(F.col("epoch")).alias("slice")).agg(F.sum("tokens").alias("tokens"))
+    )
+    leaves = stored(slices.where("epoch = 0").groupBy(*names).agg(F.sum("tokens").alias("held")))
     total = leaves.agg(F.sum("held")).first()[0] or 0
     budgets = leaf_budgets(
         leaves.withColumn("capacity", F.col("held") * float(max_epochs)), names, share * total, weights or {}
@@ -102,13 +111,15 @@ def mix_sources(
     whole = F.coalesce(F.floor(F.try_divide(F.col("budget") + 1e-6, F.col("held"))), F.lit(max_epochs))
     leaves = leaves.join(budgets, names).select(*names, "held", "budget", whole.cast("int").alias("whole"))
     leaves = leaves.withColumn("rest", F.col("budget") - F.col("held") * F.col("whole"))
-    before = F.sum("tokens").over(Window.partitionBy(*names).orderBy("slice")) - F.col("tokens")
+    before = F.sum("tokens").over(Window.partitionBy(*names, "epoch").orderBy("slice")) - F.col("tokens")
     last = (
-        slices.select("*", before.alias("before")).join(leaves, names).where("before < rest")
+        slices.select("*", before.alias("before")).join(leaves, names).where("epoch = whole and before < rest")
         .groupBy(*names).agg(F.max(F.struct("slice", "before")).alias("last"))
     )
     plan = stored(leaves.join(last, names, "left").select(*names, "whole", "rest", "last.slice", "last.before").withColumnRenamed("slice", "last_slice"))
-    rows = rows.join(plan, names)
+    rows = rows.join(plan, names).select(
+        "*", order(F.col("whole")).alias("order"), slice_of(F.col("whole")).alias("slice")
+    )
     so_far = F.sum("tokens").over(
         Window.partitionBy(*names).orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     )

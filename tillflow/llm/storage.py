@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """A new path under the session's checkpoint folder.
 
-    The folder is the one named by ``spark.checkpoint.dir``.  Only a session without one, as in local use, gets a
-    temporary folder."""
+    The folder is the one named by ``spark.checkpoint.dir``.  A local session without one gets a temporary folder; on a
+    cluster, where the machines don't share such folders, that is an error."""
     context = spark.sparkContext
     root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
