@@ -102,6 +102,18 @@ def test_repeated_passages_go_from_all_but_the_first(documents, words, odd_texts
     assert found == _without_repeats(texts, 13)
 
 
+@pytest.mark.parametrize("size", [3, 7, 13])
+def test_repeats_of_passages_that_branch_off_everywhere(documents, size):
+    draw, texts = random.Random(size), {}
+    for i in range(120):  # few different words, parts of earlier texts, whole copies and endless repetition
+        earlier = texts[draw.randrange(i)].split() if i else []
+        at = draw.randrange(len(earlier) + 1)
+        own = [draw.choice("abc") for _ in range(draw.randrange(40))]
+        texts[i] = " ".join(earlier if i % 5 == 4 else own + earlier[at : at + draw.randrange(60)] + own[: i % 3] * 9)
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(documents(texts), size).collect()}
+    assert found == _without_repeats(texts, size)
+
+
 def test_fingerprints_show_how_much_two_texts_share(documents, words, odd_texts):
     base = words(900)
     texts = dict(odd_texts) | {
