@@ -136,10 +136,10 @@ def remove_repeats(
     of ``docs`` are left out.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    dealt = texts.repartition("id")  # read several times below, written once
-    named = texts.where("id is not null and text is not null")
+    named = texts.where("id is not null")
+    dealt = named.repartition("id")  # read several times below, written once
     originals = named.groupBy(F.sha2("text", 256)).agg(F.min("id").alias("id")).select("id").distinct()
-    distinct = dealt.join(originals, "id", "left_semi")
+    distinct = dealt.join(originals, "id")  # a semi-join would move below the shuffle and have texts shuffled twice
 
     anchors = distinct.select("id", F.explode(_anchor_lists(F.col("text"), size)).alias("anchor"))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -147,7 +147,9 @@ def remove_repeats(
 
     paths = distinct.join(wanted, "id").select("id", F.inline(_shared_paths(F.col("text"), F.col("anchors"), size)))
     firsts = paths.groupBy("path").agg(F.min("id").alias("first"), F.min("anchor").alias("anchor"))
-    branching = firsts.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("branches"))
+    # An anchor whose different paths all come from one document has nothing to compare.
+    branching = firsts.groupBy("anchor").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    branching = branching.select("anchor", F.lit(True).alias("branches"))
     firsts = firsts.join(branching, "anchor", "left").select("path", "first", "branches")
     spans = (
         paths.select("id", "at", "edges", "path")
@@ -165,14 +167,16 @@ def remove_repeats(
         .groupBy("id")
         .agg(F.collect_list("at").alias("places"))
     )
-    copied = F.col("original").isNull() & F.col("id").isNotNull() & F.col("text").isNotNull()
-    return (
+    judged = (
         dealt.join(originals.withColumn("original", F.lit(True)), "id", "left")
         .join(spans, "id", "left")
         .join(single, "id", "left")
+    )
+    return (
+        judged.unionByName(texts.where("id is null").withColumn("original", F.lit(True)), allowMissingColumns=True)
         .select(
             F.col("id").alias(id_column),
-            _without(F.col("text"), copied, F.col("spans"), F.col("places"), size).alias("r"),
+            _without(F.col("text"), F.col("original").isNull(), F.col("spans"), F.col("places"), size).alias("r"),
         )
         .select(id_column, "r.*")
     )
