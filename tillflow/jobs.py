@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.operators import (
+    all_tills,
     baskets,
     costs,
     estimates,
     expense_mix,
     forecast,
     incremental,
+    margin_bridge,
     models,
     quality,
     reports,
@@ -478,6 +480,27 @@ def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
     return versions.month_close_restatements(_raw(spark, root))
 
 
+def monthly_margin_bridge(spark: SparkSession, root: str) -> DataFrame:
+    history = tables.read_table(spark, root, tables.COST_HISTORY)
+    return margin_bridge.monthly_margin_bridge(_fact(spark, root), _catalog(spark, root), history)
+
+
+def report_changes_by_export_file(spark: SparkSession, root: str) -> DataFrame:
+    return versions.report_changes_by_file(_raw(spark, root), _catalog(spark, root))
+
+
+def all_tills_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """Both kinds of till in one fact, with the reports and exports over it."""
+    fact, basket_fact, expenses = _fact(spark, root), build_basket_fact(spark, root), _expenses(spark, root)
+    folder = work_folder(spark, "exports")
+    return nightly.report_all_tills(fact, basket_fact, _catalog(spark, root), expenses, _warehouse(spark), folder, replay_run())
+
+
+def returns_without_sale(spark: SparkSession, root: str) -> DataFrame:
+    joint = all_tills.joint_fact(_fact(spark, root), build_basket_fact(spark, root))
+    return all_tills.returns_without_sale(_warehouse(spark).replace(joint, nightly.JOINT_FACT))
+
+
 def store_expense_mix_outliers(spark: SparkSession, root: str) -> DataFrame:
     return expense_mix.expense_mix_outliers(_expenses(spark, root))
 
@@ -506,3 +529,10 @@ def catalog_reload_check(spark: SparkSession, root: str) -> DataFrame:
     dim = warehouse.replace(_catalog(spark, root), nightly.DIM_PRODUCT)
     fact = warehouse.replace(sales.build_fact(_raw(spark, root), dim), nightly.FACT)
     return corrections.reload_catalog(tables.read_table(spark, root, tables.PRODUCT_CATALOG_NEXT), fact, warehouse)
+
+
+def rematch_sales_after_catalog_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Match sales of unknown products against the next product master."""
+    incoming = tables.read_table(spark, root, tables.PRODUCT_CATALOG_NEXT)
+    fact, expenses = _fact(spark, root), _expenses(spark, root)
+    return corrections.rematch_sales(incoming, _catalog(spark, root), fact, expenses, _warehouse(spark), replay_run())

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import normalize_sku
+from tillflow import schemas
+from tillflow.functions.columns import money_product, month_start, normalize_sku
+from tillflow.operators.joins import product_attributes, product_lookup
 
 CATALOG_VALUES = ["sku", "product_name", "category", "supplier", "unit_cost"]
 
@@ -59,3 +61,40 @@ def catalog_changes(stored: DataFrame, incoming: DataFrame, fact: DataFrame) ->
             (removed & F.col("n_fact_rows").isNotNull()).alias("breaks_reference"),
         )
     )
+
+
+def rematched_sales(fact: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``fact`` with products of the ``incoming`` dimension for sales that had
+    none.  Sales with a product keep it, whatever became of its SKU; the
+    product before is in ``old_product_id``."""
+    found = product_lookup(incoming).withColumnRenamed("product_id", "_found")
+    return (
+        fact.withColumnRenamed("product_id", "old_product_id")
+        .join(found, "sku_norm", "left")
+        .withColumn("product_id", F.coalesce("old_product_id", "_found"))
+        .drop("_found")
+    )
+
+
+def restated_months(rematched: DataFrame, stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Revenue and cost of goods per store and month before and after the new
+    master: at the ``stored`` dimension's costs and at the ``current`` ones."""
+    was = F.col("old_product_id").isNotNull()
+    old_costs = product_attributes(stored.withColumnRenamed("unit_cost", "old_cost"), "old_cost")
+    new_costs = product_attributes(current, "unit_cost")
+
+    def total(amount, name: str):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(schemas.SUM_MONEY).alias(name)
+
+    return (
+        rematched.join(new_costs, "product_id")
+        .join(old_costs, "product_id", "left")
+        .groupBy(month_start("sale_date").alias("month_start"), "store_id")
+        .agg(
+            F.count_if(~was).alias("n_newly_matched"),
+            total(F.when(was, F.col("revenue")), "old_revenue"),
+            total(F.col("revenue"), "new_revenue"),
+            total(F.when(was, money_product("quantity", "old_cost")), "old_cogs"),
+            total(money_product("quantity", "unit_cost"), "new_cogs"),
+        )
+    )

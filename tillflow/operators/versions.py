@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.columns import money_product, month_start
-from tillflow.operators.joins import resolve_products
+from tillflow.operators.joins import attach_product, resolve_products
+from tillflow.operators.reports import matched_sales
 from tillflow.operators.sales import load_position, per_file_latest, price_lines
 
 MICROS_PER_DAY = 86_400_000_000
@@ -81,6 +82,40 @@ def month_close_restatements(raw: DataFrame) -> DataFrame:
     )
 
 
+def report_changes_by_file(raw: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What each export file changed in revenue and cost of goods per store
+    and month.
+
+    A file adds its own version of a transaction and takes away the version
+    before, in the month and store that each of them names.  Every version is
+    thus counted twice: for its own file, and for the next file that holds the
+    transaction."""
+    in_order = Window.partitionBy("transaction_id").orderBy("exported_at", "export_file")
+    versions = per_file_latest(raw).withColumn("next_file", F.lead("export_file").over(in_order))
+    priced = attach_product(matched_sales(resolve_products(versions, dim_product)), dim_product, "unit_cost")
+    entries = priced.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("export_file").alias("file"), F.lit(True).alias("written")),
+                F.struct(F.col("next_file").alias("file"), F.lit(False).alias("written")),
+            )
+        ).alias("entry"),
+        month_start(F.col("sale_ts").cast("date")).alias("month_start"),
+        "store_id",
+        F.round(money_product("quantity", "unit_price"), 2).alias("revenue"),
+        money_product("quantity", "unit_cost").alias("cogs"),
+    ).where(F.col("entry.file").isNotNull())
+    written = F.col("entry.written")
+
+    def change(column: str) -> Column:
+        signed = F.when(written, F.col(column)).otherwise(-F.col(column))
+        return F.sum(signed).cast(schemas.MONEY_CHANGE).alias(f"{column}_change")
+
+    return entries.groupBy(F.col("entry.file").alias("export_file"), "month_start", "store_id").agg(
+        F.count_if(written).alias("n_written"), F.count_if(~written).alias("n_overwritten"), change("revenue"), change("cogs")
+    )
+
+
 def last_two_versions(raw: DataFrame) -> DataFrame:
     """Each transaction's current version (``age`` 1) and the one it replaced
     (``age`` 2).  Spark keeps two rows per id and task before the shuffle."""

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow import schemas
 from tillflow.operators import versions
-from tillflow.operators.catalog_changes import catalog_changes
+from tillflow.operators.catalog_changes import catalog_changes, rematched_sales, restated_months
 from tillflow.plans import nightly
 from tillflow.plans.fact_store import MonthlyFact
 from tillflow.runs import Run
@@ -15,6 +16,7 @@ from tillflow.sinks.warehouse import Warehouse
 from tillflow.sources import tables
 
 CATALOG_CHANGES = "catalog_changes"
+RESTATED = "restated_months"
 VERSIONS = "sales_versions"
 WITHDRAWN = "withdrawn_sales"
 
@@ -50,3 +52,21 @@ def reload_catalog(incoming: DataFrame, fact: DataFrame, warehouse: Warehouse) -
     if changes.where("breaks_reference").isEmpty():
         warehouse.replace(tables.load_product_catalog(incoming), nightly.DIM_PRODUCT)
     return changes
+
+
+def rematch_sales(
+    incoming: DataFrame, stored: DataFrame, fact: DataFrame, expenses: DataFrame, warehouse: Warehouse, run: Run | None = None
+) -> DataFrame:
+    """Find products of the ``incoming`` master for sales without one, write
+    fact and reports anew, and return what changes per store and month.
+
+    Products that the master drops keep their sales and their ``stored`` cost.
+    A master that breaks a load rule, such as two products with one SKU, fails
+    before anything is written."""
+    incoming = tables.load_product_catalog(incoming)
+    current = incoming.unionByName(stored.join(incoming, "product_id", "left_anti"))
+    rematched = rematched_sales(fact, incoming)
+    store = MonthlyFact(warehouse, nightly.FACT)
+    store.rebuild(rematched.select(*schemas.FACT_COLUMNS))
+    nightly.refresh_reports(warehouse, store.read(), current, expenses, run or Run())
+    return warehouse.replace(restated_months(rematched, stored, current), RESTATED)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillflow import schemas
-from tillflow.operators import forecast, incremental, quality, reports, sales
+from tillflow.operators import all_tills, forecast, incremental, quality, reports, sales
 from tillflow.operators.constraints import raise_if_any, reference_violations
 from tillflow.operators.joins import bounded_broadcast
 from tillflow.plans.fact_store import MonthlyFact
@@ -48,6 +48,8 @@ from tillflow.sources import csv_files, tables
 FACT = "fact_sales"
 SNAPSHOT_FACT = "snapshot_fact_sales"  # apart, as a snapshot holds one export file only
 BASKET_FACT = "basket_fact_sales"  # one row per basket line
+JOINT_FACT = "joint_fact_sales"  # rows of all tills
+ALL_TILLS = "all_tills_profitability"
 DIM_PRODUCT = "dim_product"
 EXCEPTION_LOG = "exception_log"
 DAILY = "daily_sales_summary"
@@ -189,6 +191,28 @@ def export_all(warehouse: Warehouse, written: dict[str, DataFrame], export_dir:
     ]
 
 
+# -- all tills ------------------------------------------------------------------
+
+def report_all_tills(
+    fact: DataFrame,
+    basket_fact: DataFrame,
+    dim: DataFrame,
+    expenses: DataFrame,
+    warehouse: Warehouse,
+    export_dir: str,
+    run: Run | None = None,
+) -> DataFrame:
+    """Write the joint fact of one-line and basket tills and all reports over
+    it, export profitability and forecast, and return the profitability."""
+    joint = warehouse.replace(all_tills.joint_fact(fact, basket_fact), JOINT_FACT)
+    written = refresh_reports(warehouse, joint, dim, expenses, run or Run())
+    check_control_totals(warehouse, joint, written)
+    profit = warehouse.replace(all_tills.all_tills_profitability(joint, dim, expenses), ALL_TILLS)
+    write_sorted_csv(profit, MONTHLY_ORDER, export_dir, f"{ALL_TILLS}.csv")
+    write_sorted_csv(written[FORECAST], FORECAST_ORDER, export_dir, f"{FORECAST}.csv")
+    return profit
+
+
 # -- snapshot mode --------------------------------------------------------------
 
 def run_snapshot(inputs: Inputs, warehouse: Warehouse, export_root: str, run: Run | None = None) -> DataFrame:
