@@ -114,6 +114,14 @@ def test_repeats_of_passages_that_branch_off_everywhere(documents, size):
     assert found == _without_repeats(texts, size)
 
 
+def test_repeats_of_rows_that_share_an_id_or_have_none(spark, words):
+    passage, other = " ".join(words(20)), " ".join(words(20))
+    rows = [(1, passage), (1, passage), (1, other), (2, other), (None, passage), (None, None), (3, passage + " end")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = sorted((r.doc_id or 0, r.n_removed, r.kept) for r in found)
+    assert kept == sorted([(1, 0, passage), (1, 0, passage), (1, 0, other), (2, 20, ""), (0, 0, passage), (0, 0, ""), (3, 20, "end")])
+
+
 def test_fingerprints_show_how_much_two_texts_share(documents, words, odd_texts):
     base = words(900)
     texts = dict(odd_texts) | {
