@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import same
 from tillflow import jobs
-from tillflow.operators import reports, sales
+from tillflow.operators import forecast, reports, sales
 from tillflow.sources import tables
 
 
@@ -72,3 +72,19 @@ def test_month_filter_prunes_the_clustered_fact(spark, sf_small, scratch_dir):
     scan = [line for line in _plan(march).splitlines() if "PartitionFilters" in line]
     assert scan and "(sale_month#" in scan[0].split("PartitionFilters: ")[1].split("]")[0] + "]"
     assert same(march.drop("sale_month").collect(), jobs.build_fact(spark, sf_small).where("sale_date >= '2024-03-01' AND sale_date < '2024-04-01'").collect())
+
+
+def test_smoothing_takes_many_series_per_python_call_and_carries_levels_across_batches(spark):
+    rows = [(p, "S1", f"2024-01-{d:02d}", p * d) for p in range(1, 6) for d in (3, 1, 2)]
+    daily = spark.createDataFrame(rows, "product_id int, store_id string, sale_date string, total_qty bigint").select(
+        F.col("product_id").cast("string"), "store_id", F.to_date("sale_date").alias("sale_date"), "total_qty"
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        smoothed = forecast.exponential_smoothing(daily, alpha=0.5)
+        assert "FlatMapGroups" not in _plan(smoothed)
+        found = {(r.product_id, r.as_of_date.day): (r.total_qty, r.level, r.forecast_next) for r in smoothed.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    levels = {1: 1.0, 2: 1.5, 3: 2.25}
+    assert found == {(str(p), d): (p * d, p * levels[d], p * levels[d]) for p in range(1, 6) for d in levels}
