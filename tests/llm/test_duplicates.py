@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,19 @@ def test_near_duplicates_in_a_crowd_of_edited_copies(documents, words, monkeypat
     assert len({c for _, c in found.values()}) > 3
 
 
+def test_sets_keep_few_signatures_and_similar_ones_share_one():
+    percent, draw = 80, np.random.default_rng(5)
+    for n in range(2, 300):
+        pool = draw.permutation(np.unique(draw.integers(0, 2**63, 2 * n + 9, dtype=np.int64))).astype(np.uint64)
+        a = ngram_join.signatures(np.sort(pool[:n]), percent)
+        # two size classes at most, each with one more than similar sets of this size can differ in
+        assert len(a) <= 2 * ((n + n * 100 // percent) * (100 - percent) // (100 + percent) + 1)
+        moved = n * (100 - percent) // (100 + percent)  # n-grams that both sets have of their own
+        if moved:
+            other = ngram_join.signatures(np.sort(pool[moved : n + moved]), percent)
+            assert len(np.intersect1d(a, other))
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert ngram_components(documents({})).collect() == []
 

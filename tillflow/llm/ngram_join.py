@@ -81,21 +81,24 @@ def _size_classes(percent: int, up_to: int) -> list[SizeClass]:
     return classes
 
 
-def _block_digests(found: np.ndarray, size_class: SizeClass) -> Iterator[np.ndarray]:
+def _block_digests(found: np.ndarray, size_class: SizeClass, percent: int) -> Iterator[np.ndarray]:
     """Digests of a set's non-empty column blocks, the least of them: one more than similar sets may differ in.
 
-    Of two sets that differ in at most d blocks, the d + 1 least digests have one in common.
+    Of two sets that differ in at most d blocks, the d + 1 least digests have one in common.  That bound is taken for
+    the set's own size and the largest similar one of the class; both sets of a pair keep at least as many as it needs.
     If so few blocks are non-empty that a similar set could differ in all of them, the columns are dealt anew as
     well.  A similar set with which no block is shared has as few, so it is dealt the same way."""
+    largest = min(size_class.most, len(found) * 100 // percent)
+    differing = (len(found) + largest) * (100 - percent) // (100 + percent)
     deal = 0
-    while True:
+    while differing:
         dealt = found if deal == 0 else np.sort(words.mix(found + np.uint64(deal)))
         block = ((dealt >> np.uint64(32)) * np.uint64(size_class.blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(size_class.blocks)))
         tag = block[starts] + np.uint64((size_class.least << 24) + (deal << 56))
         digests = words.mix(np.add.reduceat(dealt, starts) ^ words.mix(tag))
-        yield np.sort(digests)[: size_class.differing + 1]
-        if len(starts) > size_class.differing:
+        yield np.sort(digests)[: differing + 1]
+        if len(starts) > differing:
             return
         deal += 1
 
@@ -108,7 +111,7 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         part
         for c in _size_classes(percent, 1 << max(16, reach.bit_length()))
         if c.least <= reach and c.most >= n and c.differing
-        for part in _block_digests(found, c)
+        for part in _block_digests(found, c, percent)
     ]
     return np.concatenate(parts) if n and parts else found[:0]
 
