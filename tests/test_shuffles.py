@@ -32,3 +32,10 @@ def test_deduplication_sorts_nothing_before_the_shuffle(spark):
         shuffles = _plan(found).split("Exchange hashpartitioning")
         assert len(shuffles) == 2
         assert "Sort" not in shuffles[1]
+
+
+def test_ids_that_occur_once_are_dropped_before_rows_are_compared(spark):
+    groups = quality.duplicate_transaction_groups(_raw(spark))
+    plan = _plan(groups)
+    assert 0 < plan.index("Expand") < plan.index("Window")
+    assert [(r.transaction_id, r.n_rows, r.n_distinct_rows, r.n_files) for r in groups.collect()] == [("T1", 2, 2, 2)]
