@@ -39,3 +39,9 @@ def test_ids_that_occur_once_are_dropped_before_rows_are_compared(spark):
     plan = _plan(groups)
     assert 0 < plan.index("Expand") < plan.index("Window")
     assert [(r.transaction_id, r.n_rows, r.n_distinct_rows, r.n_files) for r in groups.collect()] == [("T1", 2, 2, 2)]
+
+
+def test_baskets_are_paired_off_in_many_partitions(spark):
+    pairs = baskets.pair_counts(spark.createDataFrame([("T1", "P1"), ("T1", "P2")], "transaction_id string, product_id string"))
+    assert _plan(pairs).count("REPARTITION_BY_NUM") == 2
+    assert [tuple(r) for r in pairs.collect()] == [("P1", "P2", 1)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.operators.joins import brought_together
 from tillflow.operators.reports import matched_sales
 
 # Smallest number of shared baskets that makes a pair worth reporting.
@@ -45,8 +46,10 @@ def pair_counts(products: DataFrame, slice_products: int = SLICE_PRODUCTS) -> Da
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("product_id").alias("product_b"),
     )
+    basket_slice = ["transaction_id", "slice"]
     return (
-        left.join(right, ["transaction_id", "slice"])
+        brought_together(left, *basket_slice)
+        .join(brought_together(right, *basket_slice), basket_slice)
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("n_both"))
