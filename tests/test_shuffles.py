@@ -45,3 +45,19 @@ def test_baskets_are_paired_off_in_many_partitions(spark):
     pairs = baskets.pair_counts(spark.createDataFrame([("T1", "P1"), ("T1", "P2")], "transaction_id string, product_id string"))
     assert _plan(pairs).count("REPARTITION_BY_NUM") == 2
     assert [tuple(r) for r in pairs.collect()] == [("P1", "P2", 1)]
+
+
+def test_sales_from_files_are_stored_as_they_are_dealt(spark, scratch_dir):
+    store = MonthlyFact(Warehouse(spark, scratch_dir), "fact")
+    first, second = ("T1", date(2024, 1, 5), 1), ("T2", date(2024, 2, 5), 2)
+    store.rebuild(_fact(spark, first, second), from_files=True)
+    moved = ("T1", date(2024, 3, 5), 4)
+    store.upsert(_fact(spark, moved), from_files=True)
+    assert same(store.read().collect(), _fact(spark, second, moved).collect())
+
+
+def test_intermediate_tables_go_when_done(spark, scratch_dir):
+    with Warehouse(spark, scratch_dir).intermediate(_raw(spark)) as stored:
+        assert stored.count() == 4
+        files = stored.inputFiles()
+    assert files and not spark.sparkContext._jvm.java.io.File(files[0].removeprefix("file:")).exists()
