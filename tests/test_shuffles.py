@@ -61,3 +61,9 @@ def test_intermediate_tables_go_when_done(spark, scratch_dir):
         assert stored.count() == 4
         files = stored.inputFiles()
     assert files and not spark.sparkContext._jvm.java.io.File(files[0].removeprefix("file:")).exists()
+
+
+def test_an_empty_fact_moves_no_rows(spark, scratch_dir):
+    before = MonthlyFact(Warehouse(spark, scratch_dir), "fact").read()
+    sold = _fact(spark, ("T1", date(2024, 1, 5), 1))
+    assert "Exchange" not in _plan(before.join(sold.select("transaction_id"), "transaction_id", "left_semi"))
