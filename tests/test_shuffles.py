@@ -67,3 +67,11 @@ def test_an_empty_fact_moves_no_rows(spark, scratch_dir):
     before = MonthlyFact(Warehouse(spark, scratch_dir), "fact").read()
     sold = _fact(spark, ("T1", date(2024, 1, 5), 1))
     assert "Exchange" not in _plan(before.join(sold.select("transaction_id"), "transaction_id", "left_semi"))
+
+
+def test_joint_fact_shuffles_no_sales(spark):
+    fact = _fact(spark, ("T1", date(2024, 1, 5), 1), ("T2", date(2024, 1, 5), 1))
+    lines = _fact(spark, ("T2", date(2024, 1, 5), 3)).selectExpr("*", "cast(7 as bigint) as line_no")
+    joint = all_tills.joint_fact(fact, lines)
+    assert "SortMergeJoin" not in _plan(joint).split("InMemoryRelation")[0]
+    assert {(r.transaction_id, r.line_no) for r in joint.collect()} == {("T1", 1), ("T2", 7)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.columns import money_product, month_start
-from tillflow.operators.joins import attach_product
+from tillflow.operators.joins import attach_product, bounded_broadcast
 from tillflow.operators.reports import matched_sales, monthly_expenses
 
 PROFIT = "decimal(24,2)"
@@ -22,8 +22,12 @@ RETURN_DAYS = 30
 
 def joint_fact(fact: DataFrame, basket_fact: DataFrame) -> DataFrame:
     """Rows of both facts, one per transaction and line; ``from_basket``
-    tells them apart.  A transaction in both counts by its basket lines only."""
-    single = fact.join(basket_fact.select("transaction_id"), "transaction_id", "left_anti")
+    tells them apart.  A transaction in both counts by its basket lines only.
+
+    Hardly any is in both, so only ids are shuffled to find those, and the
+    sales stay where they are."""
+    in_both = fact.select("transaction_id").join(basket_fact.select("transaction_id"), "transaction_id", "left_semi").persist()
+    single = fact.join(bounded_broadcast(in_both), "transaction_id", "left_anti")
     return single.withColumns({"line_no": F.lit(1).cast("bigint"), "from_basket": F.lit(False)}).unionByName(
         basket_fact.withColumn("from_basket", F.lit(True))
     )
