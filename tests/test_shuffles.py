@@ -75,3 +75,10 @@ def test_joint_fact_shuffles_no_sales(spark):
     joint = all_tills.joint_fact(fact, lines)
     assert "SortMergeJoin" not in _plan(joint).split("InMemoryRelation")[0]
     assert {(r.transaction_id, r.line_no) for r in joint.collect()} == {("T1", 1), ("T2", 7)}
+
+
+def test_returns_are_looked_up_without_the_ids_of_sales(spark):
+    joint = _fact(spark, ("T1", date(2024, 1, 1), 1), ("T2", date(2024, 3, 1), -1)).selectExpr("*", "1L as line_no")
+    found = all_tills.returns_without_sale(joint)
+    assert "THEN transaction_id" in _plan(found)
+    assert [(r.transaction_id, r.units, r.last_sale_ts) for r in found.collect()] == [("T2", 1, datetime(2024, 1, 1))]

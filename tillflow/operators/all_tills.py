@@ -58,14 +58,17 @@ def returns_without_sale(joint: DataFrame, days: int = RETURN_DAYS) -> DataFrame
 
     A line priced below 0 is a refund and no sale.  Returns from the first
     ``days`` of the data are left out, as their sales may lie before it.  The
-    window runs over one product in one store."""
+    window runs over one product in one store; of sales, it gets only what
+    tells when they were."""
     lines = matched_sales(joint)
     span = F.make_dt_interval(F.lit(days))
     earliest = lines.agg(F.min("sale_ts").cast("string")).first()[0]
     so_far = Window.partitionBy("store_id", "product_id").orderBy("sale_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     is_sale = (F.col("quantity") > 0) & (F.col("unit_price") >= 0)
+    lines = lines.where(is_sale | (F.col("quantity") < 0))
+    shown = {c: F.when(F.col("quantity") < 0, F.col(c)) for c in ("transaction_id", "line_no", "revenue")}
     return (
-        lines.where(is_sale | (F.col("quantity") < 0))
+        lines.withColumns(shown)
         .withColumn("last_sale_ts", F.max(F.when(is_sale, F.col("sale_ts"))).over(so_far))
         .where(F.col("quantity") < 0)
         .where(F.col("last_sale_ts").isNull() | (F.col("last_sale_ts") + span < F.col("sale_ts")))
