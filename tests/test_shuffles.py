@@ -82,3 +82,9 @@ def test_returns_are_looked_up_without_the_ids_of_sales(spark):
     found = all_tills.returns_without_sale(joint)
     assert "THEN transaction_id" in _plan(found)
     assert [(r.transaction_id, r.units, r.last_sale_ts) for r in found.collect()] == [("T2", 1, datetime(2024, 1, 1))]
+
+
+def test_withdrawal_brings_versions_together_once(spark):
+    found = versions.with_and_without(_raw(spark), "b")
+    assert _plan(found).count("Exchange hashpartitioning") == 1
+    assert {(r.transaction_id, r.old.quantity, r.new.quantity) for r in found.collect()} == {("T1", 2, 1), ("T2", 1, 1)}

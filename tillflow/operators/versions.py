@@ -117,27 +117,32 @@ def report_changes_by_file(raw: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def last_two_versions(raw: DataFrame) -> DataFrame:
-    """Each transaction's current version (``age`` 1) and the one it replaced
-    (``age`` 2).  Spark keeps two rows per id and task before the shuffle."""
+    """Each transaction's current version (``age`` 1) and the one it replaced (``age`` 2)."""
     newest_first = Window.partitionBy("transaction_id").orderBy(*load_position())
     return per_file_latest(raw).withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2)
 
 
-def without_file(versions: DataFrame, export_file: str, dim_product: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What taking back ``export_file`` does, from the ``last_two_versions``:
-    the fact afterwards, and one row per transaction that changes.
+def with_and_without(raw: DataFrame, export_file: str) -> DataFrame:
+    """Each transaction's version with all files (``old``) and without
+    ``export_file`` (``new``, null if no other file holds it).
 
-    A file holds one version per transaction.  Where it holds the current one,
-    the version before is valid again, or the transaction vanishes; elsewhere
-    nothing changes."""
+    A file holds one version per transaction.  Where it holds the current one
+    (``withdrawn``), the version before is valid again, or the transaction
+    vanishes; elsewhere nothing changes."""
     same = F.col("export_file") == F.lit(export_file)
     row = F.struct(*VERSION_COLUMNS)
-    sales = versions.groupBy("transaction_id").agg(
+    sales = last_two_versions(raw).groupBy("transaction_id").agg(
         F.max(F.when(F.col("age") == 1, row)).alias("old"),
         F.max(F.when(F.col("age") == 2, row)).alias("earlier"),
         F.max(F.when(F.col("age") == 1, same)).alias("withdrawn"),
     )
-    sales = sales.withColumn("new", F.when(F.col("withdrawn"), F.col("earlier")).otherwise(F.col("old")))
+    new = F.when(F.col("withdrawn"), F.col("earlier")).otherwise(F.col("old"))
+    return sales.select("transaction_id", "withdrawn", "old", new.alias("new"))
+
+
+def without_file(sales: DataFrame, dim_product: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What taking back a file does, from the sales ``with_and_without`` it:
+    the fact afterwards, and one row per transaction that changes."""
     kept = sales.where(F.col("new").isNotNull()).select("transaction_id", "new.*")
     fact = price_lines(resolve_products(kept, dim_product))
 

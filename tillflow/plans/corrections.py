@@ -31,12 +31,12 @@ def withdraw_file(inputs: nightly.Inputs, export_file: str, warehouse: Warehouse
     pos = tables.pos_rows(inputs.pos)
     dim, expenses = tables.load_product_catalog(inputs.catalog), tables.load_store_expenses(inputs.expenses)
     if pos.where(F.col("export_file") == F.lit(export_file)).isEmpty():
-        return versions.without_file(versions.last_two_versions(pos.limit(0)), export_file, dim)[1]
-    kept = warehouse.replace(versions.last_two_versions(pos), VERSIONS)
-    fact, changed = versions.without_file(kept, export_file, dim)
+        return versions.without_file(versions.with_and_without(pos.limit(0), export_file), dim)[1]
+    kept = warehouse.replace(versions.with_and_without(pos, export_file), VERSIONS)
+    fact, changed = versions.without_file(kept, dim)
     changed = warehouse.replace(changed, WITHDRAWN)
     store = MonthlyFact(warehouse, nightly.FACT)
-    store.rebuild(fact)
+    store.rebuild(fact, from_files=True)
     nightly.refresh_reports(warehouse, store.read(), dim, expenses, run)
     return changed
 
