@@ -67,6 +67,6 @@ def rematch_sales(
     current = incoming.unionByName(stored.join(incoming, "product_id", "left_anti"))
     rematched = rematched_sales(fact, incoming)
     store = MonthlyFact(warehouse, nightly.FACT)
-    store.rebuild(rematched.select(*schemas.FACT_COLUMNS))
+    store.rebuild(rematched.select(*schemas.FACT_COLUMNS), from_files=True)
     nightly.refresh_reports(warehouse, store.read(), current, expenses, run or Run())
     return warehouse.replace(restated_months(rematched, stored, current), RESTATED)
