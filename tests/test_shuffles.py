@@ -88,3 +88,9 @@ def test_withdrawal_brings_versions_together_once(spark):
     found = versions.with_and_without(_raw(spark), "b")
     assert _plan(found).count("Exchange hashpartitioning") == 1
     assert {(r.transaction_id, r.old.quantity, r.new.quantity) for r in found.collect()} == {("T1", 2, 1), ("T2", 1, 1)}
+
+
+def test_next_day_demand_needs_no_join(spark):
+    features = models.demand_features(_fact(spark, ("T1", date(2024, 1, 5), 2), ("T2", date(2024, 1, 6), 3), ("T3", date(2024, 1, 8), 4)))
+    assert "Join" not in _plan(features)
+    assert [r.qty_next for r in features.orderBy("sale_date").collect()] == [3.0, 0.0, 0.0]
