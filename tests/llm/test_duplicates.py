@@ -79,6 +79,17 @@ def test_sets_keep_few_signatures_and_similar_ones_share_one():
             assert len(np.intersect1d(a, other))
 
 
+def test_long_texts_that_share_half_are_told_apart_without_their_words(spark):
+    draw = np.random.default_rng(9)
+    pool = draw.permutation(np.unique(draw.integers(0, 2**63, 40_000, dtype=np.int64))).astype(np.uint64)
+    cuts = {1: pool[:20_000], 2: pool[10_000:30_000], 3: pool[200:20_200], 4: pool[:16_300], 5: pool[:1000]}
+    rows = [(i, len(c), ngram_join._parity(np.sort(c)).tolist()) for i, c in cuts.items()]
+    sets = spark.createDataFrame(rows, "digest bigint, n_shingles bigint, parity array<bigint>")
+    pairs = spark.createDataFrame([(a, b) for a in cuts for b in cuts if a < b], "a bigint, b bigint")
+    found = {(r.a, r.b) for r in ngram_join._possible_links(pairs, sets, 80).collect()}
+    assert found == {(1, 3), (1, 4), (3, 4)}  # the fourth has half as many bits as the first and third
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert ngram_components(documents({})).collect() == []
 

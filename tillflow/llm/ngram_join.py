@@ -10,7 +10,8 @@ hash, and each document is described by one digest per block:
   each document, and documents without a common one are never compared.
 * For documents with an equal block, a parity bit per column group gives a lower
   bound on the number of differing n-grams; pairs above the size-derived bound
-  are discarded.
+  are discarded.  A set has two groups or more per n-gram, so that the bound is as
+  close for long texts as for short ones.
 * The remaining pairs are compared n-gram by n-gram.
 
 Documents with equal sets count as one throughout.  Within a group of documents
@@ -40,7 +41,6 @@ from tillflow.llm.components import connected_components
 from tillflow.llm.storage import stored
 from tillflow.sources.tables import read_table
 
-PARITY_BITS = 2048
 PIVOT_TURNS = 3  # how often a document is compared with one other of its blocks before all that are left apart
 CROWD = 64  # documents of a block beyond which those left apart are compared in tiles
 TILE = 512  # documents on each side of a tile
@@ -117,7 +117,10 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _parity(found: np.ndarray) -> np.ndarray:
-    odd = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    """For each group of columns, whether the set has an odd number of them: the least power of two of groups, 64 or
+    more, that is at least twice the set's size."""
+    groups = max(64, 1 << max(0, 2 * len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(groups - 1)).astype(np.int64), minlength=groups) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -155,6 +158,18 @@ def shingle_arrays(text, size: int):
     return list_shingles(text)
 
 
+def _folded(parity: str, length):
+    """The parity bits that the same set has with fewer groups, in an array of ``length``."""
+    bits = F.col(parity)
+    return F.when(F.size(bits) == length, bits).otherwise(
+        F.aggregate(
+            F.sequence(F.lit(1), F.size(bits), length),
+            F.array_repeat(F.lit(0).cast("bigint"), length),
+            lambda folded, at: F.zip_with(folded, F.slice(bits, at, length), lambda x, y: x.bitwiseXOR(y)),
+        )
+    )
+
+
 def _possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) whose sizes and parity bits allow a similarity of ``percent`` %."""
     for side in "ab":
@@ -164,11 +179,19 @@ def _possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
             ),
             side,
         )
+    length = F.least(F.size("p_a"), F.size("p_b"))
     differing = F.aggregate(
-        F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+        F.zip_with(_folded("p_a", length), _folded("p_b", length), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, x: total + x,
     )
     total = F.col("n_a") + F.col("n_b")
-    return pairs.where(differing * (100 + percent) <= total * (100 - percent)).select("a", "b", "n_a", "n_b")
+    near_in_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return (
+        pairs.where(near_in_size)
+        .where(differing * (100 + percent) <= total * (100 - percent))
+        .select("a", "b", "n_a", "n_b")
+    )
 
 
 def _columns(wanted: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
