@@ -92,7 +92,7 @@ def _block_digests(found: np.ndarray, size_class: SizeClass, percent: int) -> It
     differing = (len(found) + largest) * (100 - percent) // (100 + percent)
     deal = 0
     while differing:
-        dealt = found if deal == 0 else np.sort(words.mix(found + np.uint64(deal)))
+        dealt = np.sort(words.mix(found + np.uint64(deal)))
         block = ((dealt >> np.uint64(32)) * np.uint64(size_class.blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(size_class.blocks)))
         tag = block[starts] + np.uint64((size_class.least << 24) + (deal << 56))
