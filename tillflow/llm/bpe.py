@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, repeat
 from pathlib import Path
@@ -26,6 +27,7 @@ from tillflow.llm.words import lists
 from tillflow.sources.tables import read_table
 
 _KEPT = 500_000  # parts of texts that a worker remembers; the memory is emptied when it holds more
+_TEXTS = 256  # texts whose ids and decoded forms a worker holds at a time
 _SPACE = re.compile(r"\s")
 
 
@@ -180,12 +182,14 @@ def encoded(text, definition: str):
     A null text has no tokens."""
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays(
-            [lists(ids, np.int32), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"]
-        )
+        for texts in batches:
+            for at in range(0, len(texts), _TEXTS):
+                ids = [codec.encode(t.as_py() or "") for t in texts[at : at + _TEXTS]]
+                yield pa.StructArray.from_arrays(
+                    [lists(ids, np.int32), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"]
+                )
 
     return encode(text)
 
